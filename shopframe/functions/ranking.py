@@ -8,8 +8,8 @@ running totals and exact percentiles are computed in three distributed steps:
    tuples from it (this is how range partitioning chooses its bounds). The
    tuple includes a unique key where ties are possible, so a value shared by
    a third of the rows still spreads over many buckets.
-2. Tag every row with its bucket through a vectorised search over the cut
-   tuples, total each bucket, and turn the bucket totals (at most ``buckets``
+2. Tag every row with its bucket through a binary search over the cut
+   tuples (a native CASE tree), total each bucket, and turn the bucket totals (at most ``buckets``
    rows) into offsets.
 3. Rank or sum within each bucket with a window partitioned by bucket, then
    add the bucket's offset.
@@ -21,18 +21,21 @@ are bounded by the bucket count.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopframe.session import ensure_checkpoint_dir
+
 _SAMPLE_PER_BUCKET = 40
 
 
+_MAX_BUCKETS = 512
+
+
 def _default_buckets(df: DataFrame) -> int:
     spark = df.sparkSession
-    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(2, min(_MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _cut_tuples(df: DataFrame, order_cols: list[str], buckets: int, total: int) -> list[tuple]:
@@ -52,31 +55,24 @@ def _cut_tuples(df: DataFrame, order_cols: list[str], buckets: int, total: int)
     return cuts
 
 
-def _bucket_udf(cuts: list[tuple], n_cols: int):
-    """Pandas UDF returning, per row, how many cut tuples are <= the row's tuple."""
-    cut_cols = [np.array([c[j] for c in cuts], dtype=object) for j in range(n_cols)]
-    m = len(cuts)
-
-    @F.pandas_udf(T.IntegerType())
-    def bucket_of(*cols: pd.Series) -> pd.Series:
-        rows = len(cols[0])
-        if m == 0 or rows == 0:
-            return pd.Series(np.zeros(rows, dtype=np.int32))
-        keys = []
-        for j in reversed(range(n_cols)):
-            data = cols[j].to_numpy(dtype=object)
-            keys.append(np.concatenate([cut_cols[j], data]))
-        flag = np.concatenate([np.zeros(m, dtype=np.int8), np.ones(rows, dtype=np.int8)])
-        # lexsort: the last key is the primary one; cuts sort before equal rows.
-        order = np.lexsort([flag] + keys)
-        is_cut = (flag[order] == 0).astype(np.int32)
-        seen = np.cumsum(is_cut)
-        out = np.empty(rows, dtype=np.int32)
-        pos_rows = order[flag[order] == 1] - m
-        out[pos_rows] = seen[flag[order] == 1]
-        return pd.Series(out)
-
-    return bucket_of
+def _bucket_expression(cuts: list[tuple], order_cols: list[str], types: list[T.DataType]) -> Column:
+    """Number of cut tuples <= the row's order tuple, as a balanced CASE tree.
+
+    Each row evaluates about log2(len(cuts)) lexicographic struct comparisons,
+    all JVM-side, so bucketing stays inside whole-stage code generation.
+    """
+    row = F.struct(*[F.col(c).alias(f"k{j}") for j, c in enumerate(order_cols)])
+
+    def cut(t: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(types[j]).alias(f"k{j}") for j, v in enumerate(t)])
+
+    def node(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(cut(cuts[mid]) <= row, node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    return node(0, len(cuts)).cast("int")
 
 
 def running_total(df: DataFrame, order_cols: list[str], weight: str | Column | None = None,
@@ -89,11 +85,15 @@ def running_total(df: DataFrame, order_cols: list[str], weight: str | Column | N
     """
     buckets = buckets or _default_buckets(df)
     w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    base = df.withColumn("_w", w_col)
+    # Materialise the input once in the shared checkpoint folder: the count, the
+    # sample and both branches below then read it instead of recomputing the
+    # upstream plan, and the lineage is cut for fault tolerance.
+    ensure_checkpoint_dir(df.sparkSession)
+    base = df.withColumn("_w", w_col).checkpoint(eager=True)
     total_rows = base.count()
     cuts = _cut_tuples(base, order_cols, buckets, total_rows)
-    bucket_of = _bucket_udf(cuts, len(order_cols))
-    tagged = base.withColumn("_bucket", bucket_of(*[F.col(c) for c in order_cols]))
+    types = [base.schema[c].dataType for c in order_cols]
+    tagged = base.withColumn("_bucket", _bucket_expression(cuts, order_cols, types))
     totals = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_bucket_total"))
     # At most `buckets` rows: a single-partition window over them is cheap.
     offsets = totals.select(
