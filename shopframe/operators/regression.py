@@ -3,8 +3,9 @@ hold-out split, error metrics and residual diagnostics.
 
 The model is Spark ML's ``LinearRegression`` (normal-equation solver, no
 regularisation): the Gram matrix is summed on executors and only the
-p x p system is solved on the driver. The train / hold-out split is a hash
-of the row's content, so it is reproducible under recomputation.
+p x p system is solved on the driver. The train / hold-out split ranks rows by
+a seeded hash of their content, so it has an exact size and is reproducible
+under recomputation.
 """
 
 from __future__ import annotations
@@ -70,11 +71,19 @@ def complete_rows(df: DataFrame, features: list[str] = SPEND_FEATURES, label: st
     return df.where(cond)
 
 
-def split_flag(df: DataFrame, test_fraction: float = 0.3, seed: int = 42) -> Column:
-    """True for hold-out rows: a uniform hash of the row's content and the seed."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    u = (F.pmod(h, F.lit(1_000_003)).cast("double")) / F.lit(1_000_003.0)
-    return u < F.lit(test_fraction)
+def with_holdout_flag(rows: DataFrame, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    """Add boolean ``_test`` marking exactly round(fraction x n) hold-out rows.
+
+    Rows are ordered by a seeded hash of their content with the distributed
+    rank helper, so the split is reproducible, uniform and of exact size.
+    Identical rows hash alike; which copy lands where does not change results.
+    """
+    keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
+    ranked = global_rank(keyed, ["_h"], "_pos")
+    n = rows.agg(F.count(F.lit(1)).alias("_n"))
+    return (ranked.crossJoin(F.broadcast(n))
+            .withColumn("_test", F.col("_pos") <= F.round(F.col("_n") * F.lit(test_fraction)))
+            .drop("_h", "_pos", "_n"))
 
 
 def fit_spend_model(df: DataFrame, features: list[str] = SPEND_FEATURES, label: str = SPEND_LABEL,
@@ -84,7 +93,7 @@ def fit_spend_model(df: DataFrame, features: list[str] = SPEND_FEATURES, label:
     ``test`` carries ``prediction`` next to the label.
     """
     rows = complete_rows(df, features, label)
-    flagged = rows.withColumn("_test", split_flag(rows, test_fraction, seed))
+    flagged = with_holdout_flag(rows, test_fraction, seed)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     data = assembler.transform(flagged)
     train = data.where(~F.col("_test"))

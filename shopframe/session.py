@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -48,17 +49,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_root(spark: SparkSession) -> str:
+def output_root(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder under which jobs publish tables when no output folder is given.
 
     ``shopframe.output.dir`` wins; otherwise a ``shopframe`` folder beside the
-    configured checkpoint folder, which is shared storage by contract.
+    configured checkpoint folder, which is shared storage by contract. With
+    ``data_dir`` the folder is specific to that input, so models and tables
+    built from different inputs never mix.
     """
     configured = spark.conf.get("shopframe.output.dir", None)
     if configured:
-        return configured.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return base.rstrip("/") + "/shopframe"
+        base = configured.rstrip("/")
+    else:
+        ckpt = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+        base = ckpt.rstrip("/") + "/shopframe"
+    if data_dir is None:
+        return base
+    name = "".join(ch if ch.isalnum() else "_" for ch in data_dir.rstrip("/").rsplit("/", 1)[-1])
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}/{name}-{digest}"
 
 
 def new_run_id() -> str:
