@@ -38,6 +38,19 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
 
 
+MONEY_SCALE = 10_000
+
+
+def money_sum(c: str | Column) -> Column:
+    """Exact, order-independent sum of money amounts (up to 4 decimals), as double.
+
+    Amounts are scaled to integer ten-thousandths and summed as ``long``, so
+    equal totals compare equal whatever the summation order (ties in rankings
+    stay ties) while the aggregation stays in fast integer code.
+    """
+    return F.sum(F.round(col_of(c) * F.lit(MONEY_SCALE)).cast("long")) / F.lit(float(MONEY_SCALE))
+
+
 def pct(num: str | Column, den: str | Column) -> Column:
     """100 x num / den, null on a zero denominator."""
     return safe_div(col_of(num) * F.lit(100.0), den)

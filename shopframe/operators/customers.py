@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopframe.functions import first_by_order, pct, safe_div, whole_days
+from shopframe.functions import first_by_order, money_sum, pct, safe_div, whole_days
 from shopframe.functions.ranking import global_rank
 
 
@@ -162,7 +162,7 @@ def most_sold_code(fact: DataFrame) -> DataFrame:
 
 def product_top_countries(fact: DataFrame, top_n: int = 5) -> DataFrame:
     """Each product's top countries by revenue and their share of its revenue."""
-    per = fact.groupBy("stock_code", "country").agg(F.sum("total_price").cast("double").alias("revenue"))
+    per = fact.groupBy("stock_code", "country").agg(money_sum("total_price").alias("revenue"))
     w_rank = Window.partitionBy("stock_code").orderBy(F.col("revenue").desc(), "country")
     w_all = Window.partitionBy("stock_code")
     total = F.sum("revenue").over(w_all)
@@ -178,7 +178,7 @@ def _product_measures(fact: DataFrame) -> DataFrame:
         F.count_distinct("invoice_no").cast("long").alias("orders"),
         F.count_distinct("customer_id").cast("long").alias("customers"),
         F.sum("quantity").cast("long").alias("quantity"),
-        F.sum("total_price").cast("double").alias("revenue"))
+        money_sum("total_price").alias("revenue"))
 
 
 def top_products(fact: DataFrame, by: str = "orders", top_n: int = 20) -> DataFrame:
@@ -221,7 +221,7 @@ def product_trend(fact: DataFrame) -> DataFrame:
 def country_stats(fact: DataFrame) -> DataFrame:
     """Revenue, customers, orders, revenue share and rank per country."""
     per = fact.groupBy("country").agg(
-        F.sum("total_price").cast("double").alias("revenue"),
+        money_sum("total_price").alias("revenue"),
         F.count_distinct("customer_id").cast("long").alias("customers"),
         F.count_distinct("invoice_no").cast("long").alias("orders"))
     # One row per country: bounded, so one ordered window is fine.
@@ -243,7 +243,7 @@ def top_items(fact: DataFrame, by: str = "products", top_n: int = 10) -> DataFra
     else:
         item, label = F.col("stock_code"), F.col("description")
         keys = ["stock_code", "description"]
-    per = (fact.groupBy(*keys).agg(F.sum("total_price").cast("double").alias("revenue"))
+    per = (fact.groupBy(*keys).agg(money_sum("total_price").alias("revenue"))
            .select(item.alias("item"), label.alias("label"), "revenue"))
     order = [F.col("revenue").desc(), F.col("item").asc(), F.col("label").asc()]
     top = per.orderBy(*order).limit(top_n)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopframe.functions import money_sum
+
 
 METRICS = ("sales", "quantity", "gross_profit")
 
@@ -71,8 +73,8 @@ def ytd_variance_by_country(sales: DataFrame, year: int = 2024, metric: str = "s
     rows = _windows(sales, year, within_year=False)
     v = F.col(f"_{m}")
     per = rows.groupBy("country").agg(
-        F.coalesce(F.sum(F.when(F.col("_cy"), v)), F.lit(0)).cast("double").alias("ytd"),
-        F.coalesce(F.sum(F.when(F.col("_py"), v)), F.lit(0)).cast("double").alias("pytd"))
+        F.coalesce(money_sum(F.when(F.col("_cy"), v)), F.lit(0.0)).alias("ytd"),
+        F.coalesce(money_sum(F.when(F.col("_py"), v)), F.lit(0.0)).alias("pytd"))
     order = [F.col("ytd").desc(), F.col("country").asc_nulls_last()]
     top = per.orderBy(*order).limit(top_n)
     var = F.col("ytd") - F.col("pytd")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.functions import pct, safe_div, whole_days
+from shopframe.functions import money_sum, pct, safe_div, whole_days
 from shopframe.functions.ranking import exact_percentiles
 
 
@@ -82,7 +82,7 @@ def business_summary(fact: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").cast("long").alias("customers"),
         F.count_distinct("invoice_no").cast("long").alias("orders"),
         F.count_distinct("stock_code").cast("long").alias("products"))
-    top = (fact.groupBy("country").agg(F.sum("total_price").cast("double").alias("top_country_revenue"))
+    top = (fact.groupBy("country").agg(money_sum("total_price").alias("top_country_revenue"))
            .orderBy(F.col("top_country_revenue").desc(), F.col("country").asc()).limit(1)
            .select(F.col("country").alias("top_country"), "top_country_revenue"))
     return agg.crossJoin(top).select(

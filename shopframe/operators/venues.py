@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopframe.functions import pct, safe_div, strip_text
+from shopframe.functions import money_sum, pct, safe_div, strip_text
 
 # ------------------------------------------------------------------ music store
 
@@ -35,7 +35,7 @@ def revenue_ranking(orders: DataFrame, dim: str = "city", direction: str = "top"
         value = F.lower(strip_text("city"))
     else:
         value = F.col(dim if dim in ("genre", "country") else "city")
-    per = orders.groupBy(value.alias("value")).agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"))
+    per = orders.groupBy(value.alias("value")).agg(money_sum(F.col("unit_price") * F.col("quantity")).alias("revenue"))
     rev = F.col("revenue").desc() if direction != "bottom" else F.col("revenue").asc()
     order = [rev, F.col("value").asc_nulls_last()]
     top = per.orderBy(*order).limit(n)

@@ -126,8 +126,8 @@ def ytd_variance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YTD_VARIANCE_BY_COUNTRY_SQL = _PLANT + """, per AS (SELECT country,
-  coalesce(sum(s) FILTER (WHERE d >= DATE '2024-01-01' AND d <= last), 0) AS ytd,
-  coalesce(sum(s) FILTER (WHERE d >= DATE '2023-01-01' AND d <= last_py), 0) AS pytd
+  coalesce(sum(CAST(round(s * 10000) AS BIGINT)) FILTER (WHERE d >= DATE '2024-01-01' AND d <= last) / 10000.0, 0) AS ytd,
+  coalesce(sum(CAST(round(s * 10000) AS BIGINT)) FILTER (WHERE d >= DATE '2023-01-01' AND d <= last_py) / 10000.0, 0) AS pytd
 FROM m, lim WHERE (d >= DATE '2024-01-01' AND d <= last) OR (d >= DATE '2023-01-01' AND d <= last_py) GROUP BY country)
 SELECT CAST(row_number() OVER (ORDER BY ytd DESC, country ASC NULLS LAST) AS INTEGER) AS rank, country, ytd, pytd,
   ytd - pytd AS variance, CASE WHEN pytd = 0 THEN NULL ELSE 100.0 * (ytd - pytd) / pytd END AS variance_pct,

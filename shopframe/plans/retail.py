@@ -130,8 +130,8 @@ BUSINESS_SUMMARY_SQL = with_ctes(FACT_CTES, f"""SELECT
   count(DISTINCT stock_code) AS products, sum(total_price) / count(DISTINCT customer_id) AS avg_revenue_per_customer,
   count(DISTINCT invoice_no) / count(DISTINCT customer_id) AS avg_orders_per_customer,
   sum(total_price) / count(DISTINCT invoice_no) AS avg_order_value,
-  (SELECT country FROM (SELECT country, sum(total_price) r FROM fact GROUP BY country) ORDER BY r DESC, country LIMIT 1) AS top_country,
-  (SELECT max(r) FROM (SELECT country, sum(total_price) r FROM fact GROUP BY country)) AS top_country_revenue
+  (SELECT country FROM (SELECT country, (sum(CAST(round((total_price) * 10000) AS BIGINT)) / 10000.0) r FROM fact GROUP BY country) ORDER BY r DESC, country LIMIT 1) AS top_country,
+  (SELECT max(r) FROM (SELECT country, (sum(CAST(round((total_price) * 10000) AS BIGINT)) / 10000.0) r FROM fact GROUP BY country)) AS top_country_revenue
 FROM fact""")
 
 
@@ -251,7 +251,7 @@ def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTRY_STATS_SQL = with_ctes(FACT_CTES, """SELECT country, revenue, customers, orders,
   100.0 * revenue / sum(revenue) OVER () AS revenue_pct,
   CAST(row_number() OVER (ORDER BY revenue DESC, country) AS INTEGER) AS rank
-FROM (SELECT country, sum(total_price) AS revenue, count(DISTINCT customer_id) AS customers,
+FROM (SELECT country, (sum(CAST(round((total_price) * 10000) AS BIGINT)) / 10000.0) AS revenue, count(DISTINCT customer_id) AS customers,
       count(DISTINCT invoice_no) AS orders FROM fact GROUP BY country)""")
 
 
@@ -260,7 +260,7 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ITEMS_SQL = with_ctes(FACT_CTES, """SELECT CAST(row_number() OVER (ORDER BY revenue DESC, item, label) AS INTEGER) AS rank,
-  item, label, revenue FROM (SELECT stock_code AS item, description AS label, sum(total_price) AS revenue
+  item, label, revenue FROM (SELECT stock_code AS item, description AS label, (sum(CAST(round((total_price) * 10000) AS BIGINT)) / 10000.0) AS revenue
   FROM fact GROUP BY stock_code, description) QUALIFY rank <= 10""")
 
 
@@ -271,7 +271,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PRODUCTS_SQL = with_ctes(FACT_CTES, """SELECT CAST(row_number() OVER (ORDER BY orders DESC, stock_code, description) AS INTEGER) AS rank,
   stock_code, description, orders, customers, quantity, revenue, quantity / orders AS quantity_per_order
 FROM (SELECT stock_code, description, count(DISTINCT invoice_no) AS orders, count(DISTINCT customer_id) AS customers,
-      CAST(sum(quantity) AS BIGINT) AS quantity, sum(total_price) AS revenue FROM fact GROUP BY stock_code, description)
+      CAST(sum(quantity) AS BIGINT) AS quantity, (sum(CAST(round((total_price) * 10000) AS BIGINT)) / 10000.0) AS revenue FROM fact GROUP BY stock_code, description)
 QUALIFY rank <= 20""")
 
 
@@ -302,7 +302,7 @@ PRODUCT_TOP_COUNTRIES_SQL = with_ctes(FACT_CTES, """SELECT stock_code, CAST(rank
   CASE WHEN total > 0 THEN 100.0 * revenue / total ELSE 0.0 END AS pct FROM (
   SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY revenue DESC, country) AS rank,
     sum(revenue) OVER (PARTITION BY stock_code) AS total
-  FROM (SELECT stock_code, country, sum(total_price) AS revenue FROM fact GROUP BY stock_code, country))
+  FROM (SELECT stock_code, country, (sum(CAST(round((total_price) * 10000) AS BIGINT)) / 10000.0) AS revenue FROM fact GROUP BY stock_code, country))
 WHERE rank <= 5""")
 
 

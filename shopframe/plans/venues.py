@@ -23,7 +23,7 @@ def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_RANKING_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY revenue DESC, value ASC NULLS LAST) AS INTEGER) AS rank,
-  value, revenue FROM (SELECT lower({strip_sql('city')}) AS value, sum(unit_price * quantity) AS revenue
+  value, revenue FROM (SELECT lower({strip_sql('city')}) AS value, (sum(CAST(round(unit_price * quantity * 10000) AS BIGINT)) / 10000.0) AS revenue
   FROM music_orders GROUP BY 1) QUALIFY rank <= 10"""
 
 
