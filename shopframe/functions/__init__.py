@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed by a Unicode-aware strip: ASCII controls \t \n \v \f \r,
-# the separators \x1c-\x1f, NEL \x85 and every Unicode space separator (\p{Z}).
-# The class is written so that both Java regex and RE2 accept it.
-WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+# The Unicode white-space code points (those Python's str.isspace accepts):
+# controls U+0009-U+000D and U+001C-U+001F, space U+0020, U+0085, U+00A0,
+# U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CODEPOINTS = ([*range(0x09, 0x0E), *range(0x1C, 0x20), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITESPACE_CHARS = "".join(map(chr, WHITESPACE_CODEPOINTS))
 
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -23,9 +25,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_text(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner text is kept."""
-    pattern = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-    return F.regexp_replace(col_of(c), pattern, "")
+    """Remove leading and trailing Unicode white space; inner text is kept.
+
+    ``btrim`` with a character set is a plain scan from both ends, cheaper per
+    row than a regular expression.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def whole_days(start: str | Column, end: str | Column) -> Column:

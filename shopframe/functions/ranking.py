@@ -75,36 +75,52 @@ def _bucket_expression(cuts: list[tuple], order_cols: list[str], types: list[T.D
     return node(0, len(cuts)).cast("int")
 
 
-def running_total(df: DataFrame, order_cols: list[str], weight: str | Column | None = None,
-                  out_col: str = "running_total", buckets: int | None = None) -> DataFrame:
-    """Add the inclusive running sum of ``weight`` in ascending ``order_cols`` order.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for intermediate frames that a plan consumes several times, so the
+    upstream work runs once and the lineage is cut for recovery.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
-    With ``weight=None`` every row weighs 1, which makes the result a 1-based
-    row number; ``order_cols`` must then identify rows uniquely for the result
-    to be deterministic. Order columns must not be null.
+def running_totals(df: DataFrame, order_cols: list[str], weights: dict[str, str | Column | None],
+                   buckets: int | None = None) -> DataFrame:
+    """Add, for each ``out_col: weight`` pair, the inclusive running sum of the
+    weight in ascending ``order_cols`` order, all in one distributed pass.
+
+    A ``None`` weight counts rows (a 1-based row number); ``order_cols`` must
+    then identify rows uniquely for the result to be deterministic. Order
+    columns must not be null.
     """
     buckets = buckets or _default_buckets(df)
-    w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    outs = list(weights)
+    w_cols = {f"_w{i}": (F.lit(1).cast("long") if w is None else (F.col(w) if isinstance(w, str) else w))
+              for i, w in enumerate(weights.values())}
     # Materialise the input once in the shared checkpoint folder: the count, the
     # sample and both branches below then read it instead of recomputing the
     # upstream plan, and the lineage is cut for fault tolerance.
-    ensure_checkpoint_dir(df.sparkSession)
-    base = df.withColumn("_w", w_col).checkpoint(eager=True)
+    base = materialize(df.withColumns(w_cols))
     total_rows = base.count()
     cuts = _cut_tuples(base, order_cols, buckets, total_rows)
     types = [base.schema[c].dataType for c in order_cols]
     tagged = base.withColumn("_bucket", _bucket_expression(cuts, order_cols, types))
-    totals = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_bucket_total"))
+    totals = tagged.groupBy("_bucket").agg(*[F.sum(w).alias(f"{w}_t") for w in w_cols])
     # At most `buckets` rows: a single-partition window over them is cheap.
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_total").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"{w}_t").over(before), F.lit(0)).alias(f"{w}_o")
+                                         for w in w_cols])
     within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    return (tagged.withColumn("_local", F.sum("_w").over(within))
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(out_col, F.col("_offset") + F.col("_local"))
-            .drop("_bucket", "_offset", "_local", "_w"))
+    out = tagged.withColumns({f"{w}_l": F.sum(w).over(within) for w in w_cols}).join(F.broadcast(offsets), "_bucket")
+    out = out.withColumns({o: F.col(f"{w}_o") + F.col(f"{w}_l") for o, w in zip(outs, w_cols)})
+    return out.drop("_bucket", *w_cols, *[f"{w}_o" for w in w_cols], *[f"{w}_l" for w in w_cols])
+
+
+def running_total(df: DataFrame, order_cols: list[str], weight: str | Column | None = None,
+                  out_col: str = "running_total", buckets: int | None = None) -> DataFrame:
+    """Inclusive running sum of one ``weight`` (row number when None); see ``running_totals``."""
+    return running_totals(df, order_cols, {out_col: weight}, buckets)
 
 
 def global_rank(df: DataFrame, order_cols: list[str], out_col: str = "rank",

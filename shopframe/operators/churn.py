@@ -45,8 +45,14 @@ def top_countries_by_lines(fact: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.col("_lines").desc(), F.col("country").asc()).limit(n).select("country"))
 
 
-def churn_features(fact: DataFrame, labels: DataFrame, top_countries: int = 10) -> DataFrame:
-    """The 18 behavioural features per customer with the churn label attached."""
+def churn_features(fact: DataFrame, labels: DataFrame | None = None, top_countries: int = 10,
+                   threshold_days: int = 90) -> DataFrame:
+    """The 18 behavioural features per customer with the churn label attached.
+
+    Recency and the label come from the same per-customer aggregate as the
+    other features (last purchase against the latest invoice_date), so the
+    lines are aggregated once; ``labels``, when given, supplies them instead.
+    """
     agg = fact.groupBy("customer_id").agg(
         F.count_distinct("invoice_no").cast("long").alias("frequency"),
         F.sum("total_price").cast("double").alias("monetary"),
@@ -57,12 +63,20 @@ def churn_features(fact: DataFrame, labels: DataFrame, top_countries: int = 10)
         F.stddev_samp("total_price").alias("_sd"),
         F.min("total_price").cast("double").alias("min_order_value"),
         F.max("total_price").cast("double").alias("max_order_value"),
+        F.max("invoice_date").alias("_last"),
         first_by_order("country", "invoice_date", "invoice_no", "country").alias("_home"))
+    if labels is None:
+        ref = fact.agg(F.max("invoice_date").alias("_ref"))
+        days = whole_days("_last", "_ref")
+        agg = (agg.crossJoin(F.broadcast(ref))
+               .withColumn("days_since_purchase", days)
+               .withColumn("is_churned", F.when(days > threshold_days, 1).otherwise(0)))
+    else:
+        agg = agg.join(labels.select("customer_id", "days_since_purchase", "is_churned"), "customer_id")
     tops = F.broadcast(top_countries_by_lines(fact, top_countries).withColumnRenamed("country", "_top"))
     sd = F.coalesce(F.col("_sd"), F.lit(0.0))
     rec = F.col("days_since_purchase")
-    return (agg.join(labels.select("customer_id", "days_since_purchase", "is_churned"), "customer_id")
-            .join(tops, F.col("_home") == F.col("_top"), "left")
+    return (agg.join(tops, F.col("_home") == F.col("_top"), "left")
             .select("customer_id", rec.alias("recency_days"), "frequency", "monetary", "avg_order_value",
                     "customer_age_days", "total_quantity", "unique_products", sd.alias("order_value_std"),
                     F.coalesce(safe_div(sd, "avg_order_value"), F.lit(0.0)).alias("order_value_cv"),

@@ -55,7 +55,7 @@ def stratified_split(features: DataFrame, test_fraction: float = 0.3, seed: int
     class in seeded-hash order."""
     keyed = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col("customer_id")))
     ranked = global_rank(keyed, ["is_churned", "_h", "customer_id"], "_rank")
-    counts = features.agg(F.count_if(F.col("is_churned") == 0).alias("_n0"),
+    counts = ranked.agg(F.count_if(F.col("is_churned") == 0).alias("_n0"),
                           F.count_if(F.col("is_churned") == 1).alias("_n1"))
     pos = F.when(F.col("is_churned") == 0, F.col("_rank")).otherwise(F.col("_rank") - F.col("_n0"))
     n_class = F.when(F.col("is_churned") == 0, F.col("_n0")).otherwise(F.col("_n1"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import ordinal_of, pct, safe_div, whole_days
-from shopframe.functions.ranking import exact_percentiles
+from shopframe.functions.ranking import exact_percentiles, materialize
 
 TIER_ORDER = ["High Value", "Medium-High Value", "Medium Value", "Low-Medium Value", "Low Value"]
 TIER_PROBS = [0.25, 0.5, 0.75, 0.9]
@@ -74,6 +74,7 @@ def _tier(value, edges) -> F.Column:
 
 def clv_tiers(predicted: DataFrame) -> DataFrame:
     """Five value tiers by exact p25/p50/p75/p90 of predicted_clv."""
+    predicted = materialize(predicted)
     edges = exact_percentiles(predicted, "predicted_clv", TIER_PROBS, ["_p25", "_p50", "_p75", "_p90"])
     v = F.col("predicted_clv")
     return (predicted.crossJoin(F.broadcast(edges))
@@ -127,6 +128,7 @@ FADING_SEGMENTS = ["At Risk", "Cannot Lose Them", "About to Sleep"]
 
 def at_risk_high_value(report: DataFrame, segments: list[str] = FADING_SEGMENTS) -> DataFrame:
     """Customers in fading segments with monetary above the report's p75."""
+    report = materialize(report)
     p75 = exact_percentiles(report, "monetary", [0.75], ["_p75"])
     return (report.crossJoin(F.broadcast(p75))
             .where(F.col("segment").isin(segments) & (F.col("monetary") > F.col("_p75")))

@@ -124,7 +124,7 @@ def revenue_concentration(summary: DataFrame, top_fraction: float = 0.2) -> Data
     base = summary.select("customer_id", F.col("total_revenue").cast("double").alias("rev"),
                           (-F.col("total_revenue").cast("double")).alias("_neg"))
     ranked = global_rank(base, ["_neg", "customer_id"], "_rank")
-    n = summary.agg(F.count(F.lit(1)).alias("customers"))
+    n = ranked.agg(F.count(F.lit(1)).alias("customers"))
     k = F.floor(F.col("customers") * F.lit(top_fraction)).cast("long")
     agg = (ranked.crossJoin(F.broadcast(n))
            .agg(F.first("customers").alias("customers"), F.first(k).alias("top_customers"),

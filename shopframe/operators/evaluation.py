@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import safe_div
-from shopframe.functions.ranking import running_total
+from shopframe.functions.ranking import running_totals
 
 
 def confusion_matrix(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
@@ -65,9 +65,9 @@ def _score_cumulants(scores: DataFrame, score: str, actual: str) -> DataFrame:
     per = scores.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) == 0).alias("_neg"))
     per = per.withColumn("_desc", -F.col("threshold"))
-    cum = running_total(per, ["_desc"], "_pos", "_cum_pos")
-    cum = running_total(cum, ["_desc"], "_neg", "_cum_neg")
-    totals = per.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    cum = running_totals(per, ["_desc"], {"_cum_pos": "_pos", "_cum_neg": "_neg"})
+    # Totals from the materialised cumulants, so the scores are not recomputed.
+    totals = cum.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     return cum.crossJoin(F.broadcast(totals))
 
 

@@ -80,7 +80,7 @@ def with_holdout_flag(rows: DataFrame, test_fraction: float = 0.3, seed: int = 4
     """
     keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
     ranked = global_rank(keyed, ["_h"], "_pos")
-    n = rows.agg(F.count(F.lit(1)).alias("_n"))
+    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
     return (ranked.crossJoin(F.broadcast(n))
             .withColumn("_test", F.col("_pos") <= F.round(F.col("_n") * F.lit(test_fraction)))
             .drop("_h", "_pos", "_n"))
@@ -183,7 +183,7 @@ def residual_qq(res: DataFrame) -> DataFrame:
     distributed global rank."""
     keyed = res.select(F.col("residual").alias("sample"), F.monotonically_increasing_id().alias("_id"))
     ranked = global_rank(keyed, ["sample", "_id"], "position")
-    n = res.agg(F.count(F.lit(1)).alias("_n"))
+    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
     i, nn = F.col("position").cast("double"), F.col("_n").cast("double")
     m_n = F.pow(F.lit(0.5), F.lit(1.0) / nn)
     m = (F.when(F.col("position") == F.col("_n"), m_n)

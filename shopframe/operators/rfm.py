@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import pct, whole_days
-from shopframe.functions.ranking import global_rank
+from shopframe.functions.ranking import global_rank, materialize
 
 
 def rfm_metrics(fact: DataFrame, reference_time=None) -> DataFrame:
@@ -43,6 +43,7 @@ def rfm_scores(rfm: DataFrame, quantiles: int = 5) -> DataFrame:
     aggregate holds at most that many distinct values.
     f_score and m_score come from global ranks by (value, customer_id).
     """
+    rfm = materialize(rfm)
     probs = [i / quantiles for i in range(1, quantiles)]
     edges = rfm.agg(F.percentile(F.col("recency").cast("double"), F.array(*[F.lit(p) for p in probs]))
                     .alias("_edges"))

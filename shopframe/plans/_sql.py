@@ -7,12 +7,14 @@ test suite runs that SQL in DuckDB and compares it with the Spark job.
 
 from __future__ import annotations
 
-# Unicode white space class for RE2, matching shopframe.functions.WHITESPACE_CLASS.
-WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+from shopframe.functions import WHITESPACE_CODEPOINTS
+
+_WS_SQL = " || ".join(f"chr({cp})" for cp in WHITESPACE_CODEPOINTS)
 
 
 def strip_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+    """Trim the Unicode white-space set from both ends (see shopframe.functions)."""
+    return f"trim({expr}, {_WS_SQL})"
 
 
 def with_ctes(ctes: list[tuple[str, str]], final: str) -> str:

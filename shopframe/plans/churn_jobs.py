@@ -11,29 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.histogram import equal_width_histogram
+from shopframe.functions.ranking import materialize
 from shopframe.operators import churn, evaluation
 from shopframe.plans._sql import CHURN_CTES, FULL_CUSTOMER_CTES, with_ctes
 from shopframe.plans.customer_value import _report
 from shopframe.plans.retail import fact
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fact(spark, data_dir)
-    return churn.churn_features(f, churn.churn_labels(f))
+def _features(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+    f = fact(spark, data_dir) if f is None else f
+    return churn.churn_features(f)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.stand_in_scores(_features(spark, data_dir))
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _features(spark, data_dir)
+def _profiles(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+    # The features feed both the scores and the profile join: materialise them once.
+    features = materialize(_features(spark, data_dir, f))
     bands = churn.churn_risk_bands(churn.stand_in_scores(features))
     return churn.risk_profiles(bands, features)
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.integrated_customer_view(_profiles(spark, data_dir), _report(spark, data_dir))
+    f = fact(spark, data_dir)
+    return churn.integrated_customer_view(_profiles(spark, data_dir, f), _report(spark, data_dir, f))
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,20 @@ from shopframe.plans._sql import CLV_CTES, FACT_CTES, RFM_CTES, with_ctes
 from shopframe.plans.retail import CUSTOMER_SUMMARY_SQL_BODY, fact
 
 
-def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(fact(spark, data_dir))))
+def _segments(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+    f = fact(spark, data_dir) if f is None else f
+    return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f)))
 
 
-def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv.predicted_clv(clv.clv_inputs(fact(spark, data_dir)))
+def _predicted(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+    f = fact(spark, data_dir) if f is None else f
+    return clv.predicted_clv(clv.clv_inputs(f))
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv.clv_report(_segments(spark, data_dir), clv.clv_tiers(_predicted(spark, data_dir)))
+def _report(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+    """Segments joined with value tiers; the cleaned fact is built once and shared."""
+    f = fact(spark, data_dir) if f is None else f
+    return clv.clv_report(_segments(spark, data_dir, f), clv.clv_tiers(_predicted(spark, data_dir, f)))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
