@@ -55,7 +55,10 @@ def _windows(sales: DataFrame, year: int, within_year: bool) -> DataFrame:
     ``within_year`` each window is also limited to its own calendar year (used
     by the per-month views).
     """
-    m = with_measures(sales).crossJoin(F.broadcast(last_sale_date(sales)))
+    # Both windows start on 1 January of year - 1; stated on the raw timestamp,
+    # this bound reaches the Parquet scan as a pushed filter.
+    start = F.expr(f"TIMESTAMP_NTZ '{year - 1:04d}-01-01 00:00:00'")
+    m = with_measures(sales.where(F.col("Date_Time") >= start)).crossJoin(F.broadcast(last_sale_date(sales)))
     d = F.col("sale_date")
     cy = (d >= F.make_date(F.lit(year), F.lit(1), F.lit(1))) & (d <= F.col("last"))
     py = (d >= F.make_date(F.lit(year - 1), F.lit(1), F.lit(1))) & (d <= F.col("last_py"))

@@ -124,3 +124,10 @@ def customer_lifespan(fact: DataFrame) -> DataFrame:
     """Whole days between each customer's first and last purchase."""
     return fact.groupBy("customer_id").agg(
         whole_days(F.min("invoice_date"), F.max("invoice_date")).alias("lifespan_days"))
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Count and share of each value of ``col`` (null is its own value)."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).cast("long").alias("count"))
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    return counts.crossJoin(F.broadcast(total)).select(col, "count", (F.col("count") / F.col("_n")).alias("share"))
