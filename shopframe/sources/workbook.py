@@ -102,12 +102,13 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, sheet
 
     Each sheet's ``header_row`` names its columns; the result has the columns
     of ``schema``, each taken from the cell under the header of that name and
-    cast to its type (null where the header or the value is missing). The
-    header rows are one per sheet and are joined by broadcast.
+    cast to its type (null where the header or the value is missing).
     """
     cells = read_workbook_cells(spark, folder, sheet)
     headers = cells.where(F.col("row") == header_row).select("path", "sheet", F.col("cells").alias("_header"))
-    data = cells.where(F.col("row") > header_row).join(F.broadcast(headers), ["path", "sheet"])
+    # One header row per sheet: the count grows with the number of files, so the
+    # join strategy is left to the planner (AQE broadcasts it when it is small).
+    data = cells.where(F.col("row") > header_row).join(headers, ["path", "sheet"])
     cols = []
     for f in schema.fields:
         pos = F.array_position(F.col("_header"), F.lit(f.name))
