@@ -53,7 +53,7 @@ def output_root(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder under which jobs publish tables when no output folder is given.
 
     ``shopframe.output.dir`` wins; otherwise a ``shopframe`` folder beside the
-    configured checkpoint folder, which is shared storage by contract. With
+    configured checkpoint folder, which the cluster configures on shared storage. With
     ``data_dir`` the folder is specific to that input, so models and tables
     built from different inputs never mix.
     """

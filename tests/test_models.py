@@ -84,7 +84,7 @@ def test_residual_histogram_counts(spark, mid_dir):
     assert (hist["density"].fillna(0) >= 0).all()
 
 
-def test_normal_quantile_matches_reference(spark):
+def test_normal_quantile_matches_python_statistics(spark):
     ps = [1e-12, 1e-6, 0.001, 0.02, 0.075, 0.2, 0.5, 0.6, 0.924, 0.98, 0.999999]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     got = [r[0] for r in df.select(regression.normal_quantile(F.col("p"))).collect()]

@@ -20,7 +20,7 @@ def _write(path, text, encoding="utf-8"):
 
 def test_folder_union_aligns_by_name(spark):
     folder = tempfile.mkdtemp(prefix="shopframe-csv-")
-    # Two monthly files with the columns in different orders, one with a quoted comma.
+    # Two made-up monthly files with the columns in different orders, one with a quoted comma.
     _write(os.path.join(folder, "orders_01.csv"), 'Order ID,Product\n1,"Cable, USB-C"\n2,Monitor\n')
     _write(os.path.join(folder, "orders_02.csv"), "Product,Order ID\nMonitor,3\nMonitor,3\n")
     rows = sorted(tuple(r) for r in csv_folder_union(spark, folder).select("Order ID", "Product", "source_file").collect())
@@ -30,6 +30,7 @@ def test_folder_union_aligns_by_name(spark):
 
 def test_csv_scan_latin1_and_sink_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="shopframe-csv-")
+    # A made-up one-line export in ISO-8859-1 with accented product text.
     _write(os.path.join(folder, "in.csv"), "code,name\n1,CRÈME BRÛLÉE\n", encoding="iso-8859-1")
     schema = T.StructType([T.StructField("code", T.IntegerType()), T.StructField("name", T.StringType())])
     df = csv_scan(spark, os.path.join(folder, "in.csv"), schema, encoding="ISO-8859-1")
