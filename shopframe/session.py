@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "shopframe", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, partition_mb: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Timestamps are handled without zone, so the session zone is pinned to UTC.
-    AQE stays on so shuffle partition counts and join strategies adapt at run time.
+    AQE stays on so shuffle partition counts and join strategies adapt at run
+    time and skewed join partitions are split.
+
+    On a large cluster set ``shuffle_partitions`` high (input size / 128 MB is
+    a good start; AQE coalesces small ones) and ``partition_mb`` to the scan
+    split and target shuffle partition size, so every task's share fits in
+    executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +33,10 @@ def build_session(app_name: str = "shopframe", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if partition_mb:
+        size = f"{int(partition_mb)}m"
+        builder = (builder.config("spark.sql.files.maxPartitionBytes", size)
+                   .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", size))
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
