@@ -151,3 +151,14 @@ def test_prior_year_window_shifts_leap_day(spark):
                                         "Account_id string, country string, quantity int, Sales_USD double, COGS double")
     got = {r["country"]: (r["ytd"], r["pytd"]) for r in measures.ytd_variance_by_country(sales, 2024).collect()}
     assert got == {"DE": (10.0, 7.0), "FR": (0.0, 3.0)}
+
+
+def test_features_at_cutoff_take_the_label_from_after(spark):
+    rows = [("1", "A", "X", 2, ts("2010-03-01 10:00:00"), 1.0, 1, "UK", 2.0),   # returns after the cut-off
+            ("2", "A", "X", 1, ts("2010-06-15 10:00:00"), 1.0, 1, "UK", 1.0),
+            ("3", "A", "X", 1, ts("2010-05-01 10:00:00"), 1.0, 2, "UK", 1.0),   # never returns
+            ("4", "A", "X", 1, ts("2010-07-01 10:00:00"), 1.0, 3, "UK", 1.0)]   # only after: not a customer yet
+    feats = churn.churn_features_at_cutoff(fact_rows(spark, rows), dt.datetime(2010, 6, 1), 90)
+    got = {r["customer_id"]: (r["recency_days"], r["frequency"], r["is_churned"]) for r in feats.collect()}
+    # 1 March 10:00 to 1 June 00:00 is 91 whole days; 1 May 10:00 to 1 June is 30.
+    assert got == {1: (91, 1, 0), 2: (30, 1, 1)}
