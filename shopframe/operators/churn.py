@@ -73,7 +73,11 @@ def churn_features(fact: DataFrame, labels: DataFrame | None = None, top_countri
                .withColumn("is_churned", F.when(days > threshold_days, 1).otherwise(0)))
     else:
         agg = agg.join(labels.select("customer_id", "days_since_purchase", "is_churned"), "customer_id")
-    tops = F.broadcast(top_countries_by_lines(fact, top_countries).withColumnRenamed("country", "_top"))
+    return _finish_features(agg, top_countries_by_lines(fact, top_countries))
+
+
+def _finish_features(agg: DataFrame, top: DataFrame) -> DataFrame:
+    tops = F.broadcast(top.withColumnRenamed("country", "_top"))
     sd = F.coalesce(F.col("_sd"), F.lit(0.0))
     rec = F.col("days_since_purchase")
     return (agg.join(tops, F.col("_home") == F.col("_top"), "left")
@@ -94,6 +98,23 @@ def churn_features(fact: DataFrame, labels: DataFrame | None = None, top_countri
                     F.col("is_churned").cast("int")))
 
 
+def churn_features_from_base(base: DataFrame, top: DataFrame, threshold_days: int = 90) -> DataFrame:
+    """``churn_features`` from a ``customer_base`` table and the frame of top
+    countries (``top_countries_by_lines``, at most a handful of rows)."""
+    ref = base.agg(F.max("last_purchase").alias("_ref"))
+    days = whole_days("last_purchase", "_ref")
+    agg = (base.crossJoin(F.broadcast(ref))
+           .select("customer_id", F.col("invoices").alias("frequency"), F.col("revenue").alias("monetary"),
+                   F.col("mean_line_value").alias("avg_order_value"),
+                   whole_days("first_purchase", "last_purchase").alias("customer_age_days"),
+                   F.col("quantity").alias("total_quantity"), F.col("products").alias("unique_products"),
+                   F.col("sd_line_value").alias("_sd"), F.col("min_line_value").alias("min_order_value"),
+                   F.col("max_line_value").alias("max_order_value"), F.col("home_country").alias("_home"),
+                   days.alias("days_since_purchase"),
+                   F.when(days > threshold_days, 1).otherwise(0).alias("is_churned")))
+    return _finish_features(agg, top)
+
+
 def churn_features_at_cutoff(fact: DataFrame, cutoff, threshold_days: int = 90,
                              top_countries: int = 10) -> DataFrame:
     """Churn features without label leakage: features from lines before ``cutoff``

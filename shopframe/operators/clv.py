@@ -47,6 +47,24 @@ def clv_inputs(fact: DataFrame, observation_end=None) -> DataFrame:
                     safe_div("_rev", "_inv").alias("monetary_value")))
 
 
+def clv_inputs_from_base(base: DataFrame) -> DataFrame:
+    """``clv_inputs`` from a ``customer_base`` table (end = latest purchase)."""
+    end = base.agg(F.max("last_purchase").alias("_end"))
+    return (base.where(F.col("invoices") >= 2).crossJoin(F.broadcast(end))
+            .select("customer_id", (F.col("invoices") - 1).cast("long").alias("frequency"),
+                    whole_days("first_purchase", "last_purchase").alias("recency_days"),
+                    whole_days("first_purchase", "_end").alias("t_days"),
+                    safe_div("revenue", "invoices").alias("monetary_value")))
+
+
+def historic_from_base(base: DataFrame) -> DataFrame:
+    """``historic_clv`` from a ``customer_base`` table."""
+    return base.select("customer_id", F.col("revenue").alias("total_revenue"), F.col("invoices").alias("num_orders"),
+                       "first_purchase", "last_purchase",
+                       whole_days("first_purchase", "last_purchase").alias("customer_lifespan_days"),
+                       safe_div("revenue", "invoices").alias("avg_order_value"))
+
+
 def discount_factor(months: int = 12, monthly_rate: float = 0.01) -> float:
     """Mean of (1 + d)^-m for m = 1..months (0.9379... for 12 months at 1%)."""
     return sum((1.0 + monthly_rate) ** -m for m in range(1, months + 1)) / months

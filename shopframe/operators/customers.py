@@ -18,6 +18,27 @@ def _home_country():
     return first_by_order("country", "invoice_date", "invoice_no", "country")
 
 
+def customer_base(fact: DataFrame) -> DataFrame:
+    """Every per-customer measure the customer analyses need, in one aggregate.
+
+    RFM, lifetime value and churn features are all projections of this table,
+    so a job that needs several of them aggregates the lines once (and can
+    materialise this customer-sized table) instead of once per analysis.
+    """
+    return fact.groupBy("customer_id").agg(
+        F.count_distinct("invoice_no").cast("long").alias("invoices"),
+        F.sum("total_price").cast("double").alias("revenue"),
+        F.avg("total_price").alias("mean_line_value"),
+        F.stddev_samp("total_price").alias("sd_line_value"),
+        F.min("total_price").cast("double").alias("min_line_value"),
+        F.max("total_price").cast("double").alias("max_line_value"),
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.count_distinct("stock_code").cast("long").alias("products"),
+        _home_country().alias("home_country"))
+
+
 def customer_dim(fact: DataFrame) -> DataFrame:
     """Customers dimension: home country (earliest line), first/last purchase,
     distinct invoices, revenue and mean line value."""

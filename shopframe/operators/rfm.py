@@ -35,6 +35,15 @@ def rfm_metrics(fact: DataFrame, reference_time=None) -> DataFrame:
                     F.col("monetary").cast("double").alias("monetary")))
 
 
+def rfm_from_base(base: DataFrame) -> DataFrame:
+    """``rfm_metrics`` from a ``customer_base`` table; the reference time is the
+    latest last purchase plus one day, which equals the latest invoice_date."""
+    ref = base.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("_ref"))
+    return base.crossJoin(F.broadcast(ref)).select(
+        "customer_id", whole_days("last_purchase", "_ref").alias("recency"),
+        F.col("invoices").alias("frequency"), F.col("revenue").alias("monetary"))
+
+
 def rfm_scores(rfm: DataFrame, quantiles: int = 5) -> DataFrame:
     """Add r_score, f_score, m_score (1..q), rfm_score (digits) and total_score.
 

@@ -14,29 +14,35 @@ from shopframe.functions.histogram import equal_width_histogram
 from shopframe.functions.ranking import materialize
 from shopframe.operators import churn, evaluation
 from shopframe.plans._sql import CHURN_CTES, FULL_CUSTOMER_CTES, with_ctes
-from shopframe.plans.customer_value import _report
+from shopframe.plans.customer_value import _base, _report
 from shopframe.plans.retail import fact
 
 
-def _features(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, f: DataFrame | None = None,
+              base: DataFrame | None = None) -> DataFrame:
     f = fact(spark, data_dir) if f is None else f
-    return churn.churn_features(f)
+    if base is None:
+        return churn.churn_features(f)
+    return churn.churn_features_from_base(base, churn.top_countries_by_lines(f))
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.stand_in_scores(_features(spark, data_dir))
 
 
-def _profiles(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+def _profiles(spark: SparkSession, data_dir: str, f: DataFrame | None = None,
+              base: DataFrame | None = None) -> DataFrame:
     # The features feed both the scores and the profile join: materialise them once.
-    features = materialize(_features(spark, data_dir, f))
+    features = materialize(_features(spark, data_dir, f, base))
     bands = churn.churn_risk_bands(churn.stand_in_scores(features))
     return churn.risk_profiles(bands, features)
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk profiles and the customer value report from one customer base."""
     f = fact(spark, data_dir)
-    return churn.integrated_customer_view(_profiles(spark, data_dir, f), _report(spark, data_dir, f))
+    base = _base(spark, data_dir, f)
+    return churn.integrated_customer_view(_profiles(spark, data_dir, f, base), _report(spark, data_dir, base))
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.histogram import equal_width_histogram
+from shopframe.functions.ranking import materialize
 from shopframe.operators import clv, customers, profiling, rfm
 from shopframe.plans._sql import CLV_CTES, FACT_CTES, RFM_CTES, with_ctes
 from shopframe.plans.retail import CUSTOMER_SUMMARY_SQL_BODY, fact
 
 
-def _segments(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+def _base(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
+    """The per-customer base table, aggregated once and materialised, so that
+    RFM and lifetime-value branches do not each re-aggregate the lines."""
     f = fact(spark, data_dir) if f is None else f
-    return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f)))
+    return materialize(customers.customer_base(f))
 
 
-def _predicted(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
-    f = fact(spark, data_dir) if f is None else f
-    return clv.predicted_clv(clv.clv_inputs(f))
+def _segments(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+    base = _base(spark, data_dir) if base is None else base
+    return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_from_base(base)))
 
 
-def _report(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
-    """Segments joined with value tiers; the cleaned fact is built once and shared."""
-    f = fact(spark, data_dir) if f is None else f
-    return clv.clv_report(_segments(spark, data_dir, f), clv.clv_tiers(_predicted(spark, data_dir, f)))
+def _predicted(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+    base = _base(spark, data_dir) if base is None else base
+    return clv.predicted_clv(clv.clv_inputs_from_base(base))
+
+
+def _report(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+    """Segments joined with value tiers, both derived from one customer base."""
+    base = _base(spark, data_dir) if base is None else base
+    return clv.clv_report(_segments(spark, data_dir, base), clv.clv_tiers(_predicted(spark, data_dir, base)))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +200,12 @@ AT_RISK_HIGH_VALUE_SQL = with_ctes(CLV_CTES, AT_RISK_BODY)
 
 
 def clv_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fact(spark, data_dir)
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f)))
-    predicted = clv.predicted_clv(clv.clv_inputs(f))
+    base = _base(spark, data_dir)
+    segments = _segments(spark, data_dir, base)
+    predicted = _predicted(spark, data_dir, base)
     tiers = clv.clv_tiers(predicted)
     report = clv.clv_report(segments, tiers)
-    return clv.clv_portfolio_kpis(segments, clv.historic_clv(f), predicted, tiers,
+    return clv.clv_portfolio_kpis(segments, clv.historic_from_base(base), predicted, tiers,
                                   clv.at_risk_high_value(report))
 
 

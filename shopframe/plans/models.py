@@ -12,6 +12,7 @@ from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressio
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopframe.functions.ranking import materialize
 from shopframe.operators import churn, churn_model, regression
 from shopframe.plans.churn_jobs import _features
 from shopframe.plans.customer_value import _report
@@ -148,7 +149,7 @@ def churn_risk_report(spark: SparkSession, data_dir: str, out_root: str | None =
     the high-risk list and the integrated customer view as CSV."""
     root = out_root or output_root(spark, data_dir)
     run_id = new_run_id()
-    features = _features(spark, data_dir)
+    features = materialize(_features(spark, data_dir))
     _, model, prep = _load_or_train(spark, data_dir, out_root)
     bands = churn_model.risk_scores(model, features, prep)
     published = publish_parquet(bands, root, "churn_risk_scores", run_id)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators import clv, customers, dashboard, measures, rfm
+from shopframe.functions.ranking import materialize
 from shopframe.operators.cleaning import clean_order_lines, enrich_order_lines
 from shopframe.plans.dashboards import house_month, house_slice, plant
 from shopframe.plans.orders import raw_orders
@@ -39,9 +40,9 @@ def clv_report(spark: SparkSession, data_dir: str, out_root: str | None = None)
     """Join RFM segments with value tiers of repeat buyers; publish the joined
     table, the high-value list and the at-risk high-value list as CSV."""
     root, run_id = _root(spark, data_dir, out_root), new_run_id()
-    f = fact(spark, data_dir)
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f)))
-    tiers = clv.clv_tiers(clv.predicted_clv(clv.clv_inputs(f)))
+    base = materialize(customers.customer_base(fact(spark, data_dir)))
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_from_base(base)))
+    tiers = clv.clv_tiers(clv.predicted_clv(clv.clv_inputs_from_base(base)))
     path = publish_parquet(clv.clv_report(segments, tiers), root, "customer_value", run_id)
     report = spark.read.parquet(path)
     publish_csv(report, root, "customer_value_csv", run_id)
@@ -102,10 +103,11 @@ def report_export(spark: SparkSession, data_dir: str, out_root: str | None = Non
     export = f"{root}/exports/run={run_id}"
     f = fact(spark, data_dir)
     summary = customers.customer_summary(f)
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f)))
+    base = materialize(customers.customer_base(f))
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_from_base(base)))
     seg_path = publish_parquet(segments, export, "_customer_segments", "base")
     segments = spark.read.parquet(seg_path)
-    tiers = clv.clv_tiers(clv.predicted_clv(clv.clv_inputs(f)))
+    tiers = clv.clv_tiers(clv.predicted_clv(clv.clv_inputs_from_base(base)))
     value = clv.clv_report(segments, tiers)
     reports = {
         "customer_summary": summary,
