@@ -12,20 +12,22 @@ from shopframe.plans._sql import CLV_CTES, FACT_CTES, RFM_CTES, with_ctes
 from shopframe.plans.retail import CUSTOMER_SUMMARY_SQL_BODY, fact
 
 
-def _base(spark: SparkSession, data_dir: str, f: DataFrame | None = None) -> DataFrame:
-    """The per-customer base table, aggregated once and materialised, so that
-    RFM and lifetime-value branches do not each re-aggregate the lines."""
+def _base(spark: SparkSession, data_dir: str, f: DataFrame | None = None, shared: bool = True) -> DataFrame:
+    """The per-customer base table. When several branches share it (``shared``)
+    it is aggregated once and materialised, so RFM, lifetime value and churn do
+    not each re-aggregate the lines; a single branch keeps it lazy."""
     f = fact(spark, data_dir) if f is None else f
-    return materialize(customers.customer_base(f))
+    base = customers.customer_base(f)
+    return materialize(base) if shared else base
 
 
 def _segments(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
-    base = _base(spark, data_dir) if base is None else base
+    base = _base(spark, data_dir, shared=False) if base is None else base
     return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_from_base(base)))
 
 
 def _predicted(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
-    base = _base(spark, data_dir) if base is None else base
+    base = _base(spark, data_dir, shared=False) if base is None else base
     return clv.predicted_clv(clv.clv_inputs_from_base(base))
 
 

@@ -36,12 +36,11 @@ from shopframe.sources.sinks import list_dir, mark_complete, path_exists
 class DimensionSpec:
     name: str
     key: str
-    text: str            # column whose earliest value the dimension keeps
-    text_out: str        # its output name
+    text: str            # column whose value on the earliest line the dimension keeps
 
 
-CUSTOMERS = DimensionSpec("customers", "customer_id", "country", "country")
-PRODUCTS = DimensionSpec("products", "stock_code", "description", "description")
+CUSTOMERS = DimensionSpec("customers", "customer_id", "country")
+PRODUCTS = DimensionSpec("products", "stock_code", "description")
 
 
 def _batch_state(lines: DataFrame, spec: DimensionSpec) -> DataFrame:
