@@ -152,6 +152,11 @@ def risk_scores(model, features: DataFrame, prep: Preparation) -> DataFrame:
 
 
 def importances(model, prep: Preparation) -> list[tuple[str, float]]:
-    """(feature, importance) from a fitted tree ensemble; a vector of model size."""
-    vals = model.featureImportances.toArray()
+    """(feature, importance) of a fitted model: a tree ensemble's importances
+    (they sum to 1), or a logistic model's absolute coefficients on the
+    standardised features. A vector of model size, not data."""
+    if hasattr(model, "featureImportances"):
+        vals = model.featureImportances.toArray()
+    else:
+        vals = [abs(v) for v in model.coefficients.toArray()]
     return [(n, float(v)) for n, v in zip(prep.feature_names, vals)]

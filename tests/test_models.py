@@ -122,3 +122,17 @@ def test_churn_models_and_scoring(spark, mid_dir, out_root):
     assert ((risk["churn_probability"] >= 0) & (risk["churn_probability"] <= 1)).all()
     agree = ((risk["churn_probability"] > 0.5).astype(int) == risk["actual_churn"]).mean()
     assert agree >= 0.95
+
+
+def test_logistic_importances_are_absolute_coefficients(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    from shopframe.operators import churn_model
+    # Made-up separable rows: the first input decides the label, the second is noise.
+    rows = [(Vectors.dense([float(i % 2) * 2 - 1, float(i % 7) / 7]), float(i % 2)) for i in range(200)]
+    model = LogisticRegression(maxIter=50).fit(spark.createDataFrame(rows, ["features", "label"]))
+    prep = churn_model.Preparation(levels=[], means={}, scales={})
+    names = churn_model.NUMERIC_FEATURES[:2]
+    pairs = dict(zip(names, [v for _, v in churn_model.importances(model, prep)][:2]))
+    assert pairs[names[0]] > pairs[names[1]] >= 0
