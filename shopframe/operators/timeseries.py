@@ -106,6 +106,16 @@ def cohort_retention(fact: DataFrame, index: str = "days30") -> DataFrame:
             .agg(F.count_distinct("customer_id").cast("long").alias("customers")))
 
 
+def cohort_retention_rates(retention: DataFrame) -> DataFrame:
+    """Share of each cohort still active per period: customers over the cohort's
+    size (its customers at index 0, one row per cohort month)."""
+    size = retention.where(F.col("period_index") == 0).select(
+        "cohort_month", F.col("customers").alias("cohort_size"))
+    return retention.join(size, "cohort_month").select(
+        "cohort_month", "period_index", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention_rate"))
+
+
 def cohort_matrix(retention: DataFrame, max_index: int) -> DataFrame:
     """Pivot of ``cohort_retention`` with explicit period columns 0..max_index."""
     return (retention.groupBy("cohort_month").pivot("period_index", list(range(max_index + 1)))

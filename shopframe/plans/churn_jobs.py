@@ -7,13 +7,15 @@ the trained-model jobs live in ``plans.churn_model``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.histogram import equal_width_histogram
 from shopframe.functions.ranking import materialize
 from shopframe.operators import churn, evaluation
-from shopframe.plans._sql import CHURN_CTES, FULL_CUSTOMER_CTES, with_ctes
+from shopframe.plans._sql import CHURN_CTES, CHURN_FEATURES, FACT_CTES, FULL_CUSTOMER_CTES, whole_days_sql, with_ctes
 from shopframe.plans.customer_value import _base, _report
 from shopframe.plans.retail import fact
 
@@ -210,3 +212,26 @@ RETENTION_BUDGET_SQL = with_ctes(CHURN_CTES + [("ins", INSIGHTS_BODY)], """SELEC
   0.10 * revenue_at_risk AS budget, 0.50 * revenue_at_risk AS expected_recovery,
   CASE WHEN 0.10 * revenue_at_risk = 0 THEN NULL ELSE (0.50 * revenue_at_risk) / (0.10 * revenue_at_risk) END AS roi
 FROM ins""")
+
+
+def churn_features_at_cutoff(spark: SparkSession, data_dir: str, threshold_days: int = 90) -> DataFrame:
+    """Point-in-time churn features: the cut-off is the latest purchase minus
+    ``threshold_days``; features come from lines before it and the label from
+    whether the customer bought again in the days after it."""
+    f = fact(spark, data_dir)
+    latest = f.agg(F.max("invoice_date")).first()[0]
+    cutoff = latest - dt.timedelta(days=threshold_days)
+    return churn.churn_features_at_cutoff(f, cutoff, threshold_days)
+
+
+CHURN_FEATURES_AT_CUTOFF_SQL = with_ctes(FACT_CTES + [
+    ("cut", "SELECT max(invoice_date) - INTERVAL 90 DAY AS c FROM fact"),
+    ("before", "SELECT f.* FROM fact f, cut WHERE f.invoice_date < cut.c"),
+    ("back", """SELECT DISTINCT customer_id FROM fact f, cut
+      WHERE f.invoice_date >= cut.c AND f.invoice_date < cut.c + INTERVAL 90 DAY"""),
+    ("labels", f"""SELECT customer_id, {whole_days_sql('max(invoice_date)', '(SELECT c FROM cut)')} AS days_since_purchase,
+      CASE WHEN customer_id IN (SELECT customer_id FROM back) THEN 0 ELSE 1 END AS is_churned
+      FROM before GROUP BY customer_id"""),
+    ("top_countries", "SELECT country FROM (SELECT country, count(*) AS n FROM before GROUP BY country) ORDER BY n DESC, country LIMIT 10"),
+    ("fact2", "SELECT * FROM before")],
+    CHURN_FEATURES.replace("FROM fact GROUP BY customer_id", "FROM fact2 GROUP BY customer_id"))

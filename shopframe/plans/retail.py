@@ -392,3 +392,16 @@ FROM coh GROUP BY 1, 2""")
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.approx_monthly_customers(fact(spark, data_dir))
+
+
+def cohort_retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.cohort_retention_rates(timeseries.cohort_retention(fact(spark, data_dir)))
+
+
+COHORT_RETENTION_RATES_SQL = with_ctes(FACT_CTES + [("act", """SELECT DISTINCT customer_id,
+  CAST(date_trunc('month', invoice_date) AS DATE) AS m FROM fact"""), ("coh", """SELECT customer_id, m,
+  min(m) OVER (PARTITION BY customer_id) AS cohort_month FROM act"""), ("r", """SELECT cohort_month,
+  CAST(floor(date_diff('day', cohort_month, m) / 30) AS INTEGER) AS period_index, count(DISTINCT customer_id) AS customers
+FROM coh GROUP BY 1, 2""")], """SELECT r.cohort_month, r.period_index, r.customers, s.customers AS cohort_size,
+  r.customers / s.customers AS retention_rate
+FROM r JOIN (SELECT cohort_month, customers FROM r WHERE period_index = 0) s USING (cohort_month)""")

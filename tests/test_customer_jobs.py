@@ -30,6 +30,7 @@ CASES = [
     (customer_value, "correlation_matrix", ["col_a", "col_b"]),
     (churn_jobs, "churn_labels", ["customer_id"]),
     (churn_jobs, "churn_features", ["customer_id"]),
+    (churn_jobs, "churn_features_at_cutoff", ["customer_id"]),
     (churn_jobs, "churn_class_comparison", ["feature"]),
     (churn_jobs, "grouped_histogram", ["feature", "is_churned", "bin"]),
     (churn_jobs, "churn_confusion_matrix", None),

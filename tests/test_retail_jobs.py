@@ -39,6 +39,7 @@ CASES = [
     ("weekday_stats", ["day_index"]),
     ("hourly_activity", ["hour"]),
     ("cohort_retention", ["cohort_month", "period_index"]),
+    ("cohort_retention_rates", ["cohort_month", "period_index"]),
 ]
 
 
