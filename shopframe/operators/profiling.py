@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.functions import money_sum, pct, safe_div, whole_days
+from shopframe.functions import money_sum, pct, safe_div
 from shopframe.functions.ranking import exact_percentiles
 
 
@@ -120,12 +120,6 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return row.select(F.explode(F.array(*pairs)).alias("p")).select("p.col_a", "p.col_b", "p.corr")
 
 
-def customer_lifespan(fact: DataFrame) -> DataFrame:
-    """Whole days between each customer's first and last purchase."""
-    return fact.groupBy("customer_id").agg(
-        whole_days(F.min("invoice_date"), F.max("invoice_date")).alias("lifespan_days"))
-
-
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each value of ``col`` (null is its own value)."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).cast("long").alias("count"))

@@ -107,6 +107,9 @@ def test_cohort_index_is_days_over_30(spark):
            for r in timeseries.cohort_retention(fact_rows(spark, rows)).collect()}
     # Feb->Mar is 28 days (index 0); Jan->Feb and Jan->Mar are 31 and 59 days (both 1); Jan->Apr is 90 (3).
     assert got == {("2010-02-01", 0): 1, ("2010-01-01", 0): 1, ("2010-01-01", 1): 1, ("2010-01-01", 3): 1}
+    matrix = {str(r["cohort_month"]): tuple(r)[1:] for r in
+              timeseries.cohort_matrix(timeseries.cohort_retention(fact_rows(spark, rows)), 3).collect()}
+    assert matrix == {"2010-01-01": (1, 1, None, 1), "2010-02-01": (1, None, None, None)}
 
 
 def test_pairs_count_multiplicities(spark):
