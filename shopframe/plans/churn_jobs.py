@@ -99,8 +99,8 @@ def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _PRED = "SELECT *, CASE WHEN s > 0.5 THEN 1 ELSE 0 END AS predicted FROM scored"
 CHURN_CONFUSION_MATRIX_SQL = with_ctes(CHURN_CTES + [("pred", _PRED)], """SELECT
-  count_if(actual = 0 AND predicted = 0) AS tn, count_if(actual = 0 AND predicted = 1) AS fp,
-  count_if(actual = 1 AND predicted = 0) AS fn, count_if(actual = 1 AND predicted = 1) AS tp,
+  CAST(count_if(actual = 0 AND predicted = 0) AS BIGINT) AS tn, CAST(count_if(actual = 0 AND predicted = 1) AS BIGINT) AS fp,
+  CAST(count_if(actual = 1 AND predicted = 0) AS BIGINT) AS fn, CAST(count_if(actual = 1 AND predicted = 1) AS BIGINT) AS tp,
   CASE WHEN count_if(predicted = 1) = 0 THEN NULL ELSE count_if(actual = 1 AND predicted = 1) / count_if(predicted = 1) END AS precision,
   CASE WHEN count_if(actual = 1) = 0 THEN NULL ELSE count_if(actual = 1 AND predicted = 1) / count_if(actual = 1) END AS recall
 FROM pred""")
@@ -113,14 +113,14 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASSIFICATION_REPORT_SQL = with_ctes(CHURN_CTES + [("pred", _PRED), ("cls", """SELECT c AS label,
   coalesce(CASE WHEN count_if(predicted = c) = 0 THEN NULL ELSE count_if(predicted = c AND actual = c) / count_if(predicted = c) END, 0.0) AS precision,
   coalesce(CASE WHEN count_if(actual = c) = 0 THEN NULL ELSE count_if(predicted = c AND actual = c) / count_if(actual = c) END, 0.0) AS recall,
-  count_if(actual = c) AS support
+  CAST(count_if(actual = c) AS BIGINT) AS support
 FROM pred CROSS JOIN (VALUES (0), (1)) v(c) GROUP BY c"""), ("cls2", """SELECT CAST(label AS VARCHAR) AS label, precision, recall,
   CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1, support FROM cls""")],
     """SELECT label, precision, recall, f1, support FROM cls2
 UNION ALL SELECT 'accuracy', NULL, NULL, (SELECT count_if(actual = predicted) / count(*) FROM pred), (SELECT count(*) FROM pred)
-UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM cls2
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM cls2
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
-  sum(f1 * support) / sum(support), sum(support) FROM cls2""")
+  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM cls2""")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +194,14 @@ def churn_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_insights(_profiles(spark, data_dir))
 
 
-INSIGHTS_BODY = """SELECT count(*) AS total_customers, count_if(churn_probability > 0.5) AS predicted_churners,
+INSIGHTS_BODY = """SELECT count(*) AS total_customers, CAST(count_if(churn_probability > 0.5) AS BIGINT) AS predicted_churners,
   100.0 * count_if(churn_probability > 0.5) / count(*) AS predicted_churn_rate,
-  count_if(risk_category IN ('High Risk', 'Critical Risk')) AS high_risk_customers,
+  CAST(count_if(risk_category IN ('High Risk', 'Critical Risk')) AS BIGINT) AS high_risk_customers,
   coalesce(sum(monetary) FILTER (WHERE risk_category IN ('High Risk', 'Critical Risk')), 0.0) AS revenue_at_risk,
-  count_if(risk_category = 'Low Risk') AS low_risk, count_if(risk_category = 'Medium Risk') AS medium_risk,
-  count_if(risk_category = 'High Risk') AS high_risk, count_if(risk_category = 'Critical Risk') AS critical_risk
+  CAST(count_if(risk_category = 'Low Risk') AS BIGINT) AS low_risk,
+  CAST(count_if(risk_category = 'Medium Risk') AS BIGINT) AS medium_risk,
+  CAST(count_if(risk_category = 'High Risk') AS BIGINT) AS high_risk,
+  CAST(count_if(risk_category = 'Critical Risk') AS BIGINT) AS critical_risk
 FROM profiles"""
 CHURN_INSIGHTS_SQL = with_ctes(CHURN_CTES, INSIGHTS_BODY)
 

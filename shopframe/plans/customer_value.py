@@ -218,7 +218,7 @@ CLV_PORTFOLIO_KPIS_SQL = with_ctes(CLV_CTES + [("at_risk", AT_RISK_BODY)], """SE
   (SELECT avg(predicted_clv) FROM predicted) AS avg_predicted_clv,
   (SELECT sum(predicted_clv) FROM predicted) AS total_predicted_clv,
   (SELECT 100.0 * count_if(value_segment = 'High Value') / count(*) FROM tiers) AS high_value_pct,
-  (SELECT count_if(segment IN ('Need Attention', 'About to Sleep', 'At Risk')) FROM segments) AS attention_customers,
+  (SELECT CAST(count_if(segment IN ('Need Attention', 'About to Sleep', 'At Risk')) AS BIGINT) FROM segments) AS attention_customers,
   (SELECT count(*) FROM at_risk) AS at_risk_high_value,
   0.15 * (SELECT sum(predicted_clv) FROM predicted) AS retention_uplift""")
 

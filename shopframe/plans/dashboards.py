@@ -42,7 +42,7 @@ def price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_BINS_SQL = _HOUSE + " UNION ALL ".join(
-    f"""SELECT '{m}' AS measure, b AS bin, b * {w} AS lower, (b + 1) * {w} AS upper, CAST(coalesce(c, 0) AS BIGINT) AS count
+    f"""SELECT '{m}' AS measure, b AS bin, CAST(b * {w} AS DOUBLE) AS lower, CAST((b + 1) * {w} AS DOUBLE) AS upper, CAST(coalesce(c, 0) AS BIGINT) AS count
 FROM (SELECT unnest(range(min(bb), max(bb) + 1)) AS b FROM (SELECT CAST(floor({m} / {w}) AS BIGINT) AS bb FROM house_slice)) s
 LEFT JOIN (SELECT CAST(floor({m} / {w}) AS BIGINT) AS bb, count(*) AS c FROM house_slice GROUP BY 1) h ON h.bb = s.b"""
     for m, w in dashboard.PRICE_BIN_WIDTHS.items())
@@ -117,7 +117,7 @@ def base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BASE_MEASURES_SQL = _PLANT + """SELECT Product_Type AS product_type, CAST(year(Date_Time) AS INTEGER) AS year,
-  sum(s) AS sales, sum(q) AS quantity, sum(gp) AS gross_profit,
+  sum(s) AS sales, CAST(sum(q) AS BIGINT) AS quantity, sum(gp) AS gross_profit,
   CASE WHEN sum(s) = 0 THEN NULL ELSE sum(gp) / sum(s) END AS gp_pct FROM m GROUP BY 1, 2"""
 
 
@@ -168,7 +168,7 @@ def account_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.account_profitability(plant(spark, data_dir))
 
 
-ACCOUNT_PROFITABILITY_SQL = _PLANT + """SELECT Account_id AS account_id, sum(s) AS ytd_sales, sum(q) AS ytd_quantity,
+ACCOUNT_PROFITABILITY_SQL = _PLANT + """SELECT Account_id AS account_id, sum(s) AS ytd_sales, CAST(sum(q) AS BIGINT) AS ytd_quantity,
   sum(gp) AS ytd_gross_profit, CASE WHEN sum(s) = 0 THEN NULL ELSE sum(gp) / sum(s) END AS gp_pct
 FROM m, lim WHERE d >= DATE '2024-01-01' AND d <= last GROUP BY 1"""
 

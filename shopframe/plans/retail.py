@@ -215,8 +215,8 @@ def buyer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUYER_MIX_SQL = with_ctes(FACT_CTES + [("cs", CUSTOMER_SUMMARY_SQL_BODY)], """SELECT count(*) AS customers,
-  count_if(total_orders = 1) AS one_time, count_if(total_orders > 1) AS repeat,
-  count_if(total_orders >= 5) AS loyal, 100.0 * count_if(total_orders = 1) / count(*) AS one_time_pct,
+  CAST(count_if(total_orders = 1) AS BIGINT) AS one_time, CAST(count_if(total_orders > 1) AS BIGINT) AS repeat,
+  CAST(count_if(total_orders >= 5) AS BIGINT) AS loyal, 100.0 * count_if(total_orders = 1) / count(*) AS one_time_pct,
   100.0 * count_if(total_orders > 1) / count(*) AS repeat_pct, 100.0 * count_if(total_orders >= 5) / count(*) AS loyal_pct
 FROM cs""")
 

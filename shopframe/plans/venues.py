@@ -34,7 +34,7 @@ def wait_time_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 WAIT_TIME_EFFICIENCY_SQL = """SELECT department, count(*) AS visits, avg(wait_time_min) AS avg_wait,
   avg(surgery_duration_min) AS avg_surgery, CAST(sum(surgery_duration_min) AS BIGINT) AS total_surgery,
   CASE WHEN avg(surgery_duration_min) = 0 THEN NULL ELSE avg(wait_time_min) / avg(surgery_duration_min) END AS wait_surgery_ratio,
-  count_if(wait_time_min <= 30) AS within_target,
+  CAST(count_if(wait_time_min <= 30) AS BIGINT) AS within_target,
   CASE WHEN count(wait_time_min) = 0 THEN NULL ELSE 100.0 * count_if(wait_time_min <= 30) / count(wait_time_min) END AS within_target_pct
 FROM hospital_visits GROUP BY ROLLUP (department)"""
 
