@@ -84,6 +84,13 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile(raw_lines(spark, data_dir))
 
 
+_RAW_TYPES = [("InvoiceNo", "string"), ("StockCode", "string"), ("Description", "string"), ("Quantity", "int"),
+              ("InvoiceDate", "timestamp_ntz"), ("UnitPrice", "double"), ("CustomerID", "bigint"), ("Country", "string")]
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, count(*) - count({c}) AS nulls,
+  100.0 * (count(*) - count({c})) / count(*) AS null_pct FROM retail_lines""" for c, t in _RAW_TYPES)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numeric(fact(spark, data_dir), ["quantity", "unit_price", "total_price"])
 

@@ -13,6 +13,7 @@ CASES = [
     ("outlier_bounds", None),
     ("clean_transactions", None),
     ("cleaning_audit", ["step"]),
+    ("null_profile", ["column_name"]),
     ("describe_numeric", ["column_name"]),
     ("describe_categorical", ["column_name"]),
     ("summary_stats", None),
