@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,13 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     The folder comes from ``spark.checkpoint.dir`` as configured for the
-    cluster; it must be on storage every executor can reach.
+    cluster; it must be on storage every executor can reach. A session in one
+    local process that names none gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        configured = tempfile.mkdtemp(prefix="shopframe-ckpt-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     sc.setCheckpointDir(configured)
