@@ -93,10 +93,12 @@ def train_licence_model(docs: DataFrame, background: int = 20_000) -> LicenceMod
     known = [r[0] for r in _templates(spark).select(F.explode(_shingles("words"))).distinct().collect()]
     share = min(1.0, background / 20 / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    plain = (paragraphs(sample).withColumn("words", _words("text")).where("size(words) > 0")
+    # Stored first, or Spark would split the text anew for every run of words that the filter looks at.
+    lines = cut_lineage(paragraphs(sample).select("text", _words("text").alias("words")))
+    plain = (lines.where("size(words) > 0")
              .where(~F.arrays_overlap(_shingles("words"), F.lit(known))).select(F.lit(UNKNOWN).alias("label"), "text").distinct())
     examples = cut_lineage(parts.unionByName(plain).withColumn("held", F.pmod(F.xxhash64("text", F.lit("held")), F.lit(4)) == 0))
-    families = train_text_model(examples.where("not held"), "label", pairs=True, token=WORDS, least_texts=1.0, max_rows=10 * background)
+    families = train_text_model(examples.where("not held"), "label", pairs=True, token=WORDS, least_texts=1.0, penalty=1e-4, max_rows=10 * background)
     if UNKNOWN not in families.classes:  # no ordinary paragraph to learn from
         classes = [*families.classes, UNKNOWN]
         families = LinearTextModel(classes, [*families.intercepts, 0.0], {g: [*w, 0.0] for g, w in families.weights.items()}, WORDS)
