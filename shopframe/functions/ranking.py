@@ -4,76 +4,23 @@ A window with an ``orderBy`` and no ``partitionBy`` sends every row to one
 task. For customer- or line-level data that does not scale, so global ranks,
 running totals and exact percentiles are computed in three distributed steps:
 
-1. Draw a bounded sample of the ordering tuple and pick ``buckets - 1`` cut
-   tuples from it (this is how range partitioning chooses its bounds). The
-   tuple includes a unique key where ties are possible, so a value shared by
-   a third of the rows still spreads over many buckets.
-2. Tag every row with its bucket through a binary search over the cut
-   tuples (a native CASE tree), total each bucket, and turn the bucket totals (at most ``buckets``
-   rows) into offsets.
-3. Rank or sum within each bucket with a window partitioned by bucket, then
-   add the bucket's offset.
-
-The cut tuples are fixed once, so every branch of the plan sees the same
-buckets. Only the sample and the per-bucket totals reach the driver, and both
-are bounded by the bucket count.
+1. Range-partition the rows by the ordering tuple, so that every partition
+   holds one stretch of the order. The tuple includes a unique key where ties
+   are possible, so a value shared by a third of the rows still spreads over
+   many partitions.
+2. Tag every row with its partition and materialise the frame once, so every
+   branch of the plan sees the same tags. Total each partition and turn the
+   totals (one row per partition) into offsets.
+3. Rank or sum within each partition's rows, then add the offset.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopframe.session import ensure_checkpoint_dir
 
-_SAMPLE_PER_BUCKET = 40
-
-
-_MAX_BUCKETS = 512
-
-
-def _default_buckets(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(2, min(_MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def _cut_tuples(df: DataFrame, order_cols: list[str], buckets: int, total: int) -> list[tuple]:
-    """Pick up to ``buckets - 1`` ascending cut tuples from a bounded sample."""
-    target = buckets * _SAMPLE_PER_BUCKET
-    frac = min(1.0, target / max(total, 1))
-    rows = (df.select(*order_cols).sample(withReplacement=False, fraction=frac, seed=20240917)
-            .orderBy(*order_cols).limit(target * 2).collect())
-    if len(rows) < 2:
-        return []
-    step = len(rows) / buckets
-    cuts = []
-    for i in range(1, buckets):
-        t = tuple(rows[min(len(rows) - 1, int(i * step))])
-        if not cuts or t != cuts[-1]:
-            cuts.append(t)
-    return cuts
-
-
-def _bucket_expression(cuts: list[tuple], order_cols: list[str], types: list[T.DataType]) -> Column:
-    """Number of cut tuples <= the row's order tuple, as a balanced CASE tree.
-
-    Each row evaluates about log2(len(cuts)) lexicographic struct comparisons,
-    all JVM-side, so bucketing stays inside whole-stage code generation.
-    """
-    row = F.struct(*[F.col(c).alias(f"k{j}") for j, c in enumerate(order_cols)])
-
-    def cut(t: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(types[j]).alias(f"k{j}") for j, v in enumerate(t)])
-
-    def node(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(cut(cuts[mid]) <= row, node(mid + 1, hi)).otherwise(node(lo, mid))
-
-    return node(0, len(cuts)).cast("int")
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
@@ -94,20 +41,14 @@ def running_totals(df: DataFrame, order_cols: list[str], weights: dict[str, str
     then identify rows uniquely for the result to be deterministic. Order
     columns must not be null.
     """
-    buckets = buckets or _default_buckets(df)
     outs = list(weights)
     w_cols = {f"_w{i}": (F.lit(1).cast("long") if w is None else (F.col(w) if isinstance(w, str) else w))
               for i, w in enumerate(weights.values())}
-    # Materialise the input once in the shared checkpoint folder: the count, the
-    # sample and both branches below then read it instead of recomputing the
-    # upstream plan, and the lineage is cut for fault tolerance.
-    base = materialize(df.withColumns(w_cols))
-    total_rows = base.count()
-    cuts = _cut_tuples(base, order_cols, buckets, total_rows)
-    types = [base.schema[c].dataType for c in order_cols]
-    tagged = base.withColumn("_bucket", _bucket_expression(cuts, order_cols, types))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.withColumns(w_cols).repartitionByRange(buckets, *order_cols)
+    tagged = materialize(ordered.withColumn("_bucket", F.spark_partition_id()))
     totals = tagged.groupBy("_bucket").agg(*[F.sum(w).alias(f"{w}_t") for w in w_cols])
-    # At most `buckets` rows: a single-partition window over them is cheap.
+    # One row per partition: a single-partition window over them is cheap.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"{w}_t").over(before), F.lit(0)).alias(f"{w}_o")
                                          for w in w_cols])

@@ -123,13 +123,13 @@ def churn_features_at_cutoff(fact: DataFrame, cutoff, threshold_days: int = 90,
     Every customer with a line before the cut-off gets the 18 features computed
     from those lines only, recency measured to the cut-off. ``is_churned`` is 1
     when the customer buys nothing in the ``threshold_days`` days from the
-    cut-off on. ``cutoff`` is a naive timestamp.
+    cut-off on, their last instant included. ``cutoff`` is a naive timestamp.
     """
     spark = fact.sparkSession
     ref = spark.createDataFrame([(cutoff,)], "_ref timestamp_ntz")
     before = fact.where(F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz"))
     end = F.lit(cutoff).cast("timestamp_ntz") + F.make_interval(days=F.lit(threshold_days))
-    came_back = (fact.where((F.col("invoice_date") >= F.lit(cutoff).cast("timestamp_ntz")) & (F.col("invoice_date") < end))
+    came_back = (fact.where((F.col("invoice_date") >= F.lit(cutoff).cast("timestamp_ntz")) & (F.col("invoice_date") <= end))
                  .select("customer_id").distinct().withColumn("_back", F.lit(1)))
     last = before.groupBy("customer_id").agg(F.max("invoice_date").alias("_last"))
     labels = (last.crossJoin(F.broadcast(ref)).join(came_back, "customer_id", "left")

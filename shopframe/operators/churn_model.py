@@ -37,13 +37,14 @@ class Preparation:
         return NUMERIC_FEATURES + [f"country_clean_{lv}" for lv in self.levels]
 
     def to_frame(self, spark) -> DataFrame:
-        rows = [(n, float(self.means[n]), float(self.scales[n]), None) for n in self.feature_names]
-        rows += [("level", None, None, lv) for lv in self.levels]
-        return spark.createDataFrame(rows, "feature string, mean double, scale double, level string")
+        rows = [(i, n, float(self.means[n]), float(self.scales[n]), None) for i, n in enumerate(self.feature_names)]
+        rows += [(i, "level", None, None, lv) for i, lv in enumerate(self.levels)]
+        return spark.createDataFrame(rows, "position int, feature string, mean double, scale double, level string")
 
     @staticmethod
     def from_frame(df: DataFrame) -> "Preparation":
-        rows = df.collect()
+        # Files come back in any order, and a model reads its inputs by position.
+        rows = sorted(df.collect(), key=lambda r: r["position"])
         levels = [r["level"] for r in rows if r["feature"] == "level"]
         means = {r["feature"]: r["mean"] for r in rows if r["feature"] != "level"}
         scales = {r["feature"]: r["scale"] for r in rows if r["feature"] != "level"}

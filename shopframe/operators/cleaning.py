@@ -63,17 +63,22 @@ def normalize_lines(valid: DataFrame) -> DataFrame:
     )
 
 
-def outlier_bounds(lines: DataFrame, value_col: str = "total_price", k: float = 3.0) -> DataFrame:
-    """One row: q1, q3, iqr, lower_bound, upper_bound, n_lines, n_outliers.
+def value_bounds(lines: DataFrame, value_col: str = "total_price", k: float = 3.0) -> DataFrame:
+    """One row: q1, q3, iqr, lower_bound, upper_bound.
 
     Quartiles are exact (linear interpolation between order statistics) and are
     computed with the distributed percentile helper, so no task holds all values.
     """
     q = exact_percentiles(lines, value_col, [0.25, 0.75], ["q1", "q3"])
-    bounds = q.select("q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr")).select(
+    return q.select("q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr")).select(
         "q1", "q3", "iqr",
         (F.col("q1") - F.lit(k) * F.col("iqr")).alias("lower_bound"),
         (F.col("q3") + F.lit(k) * F.col("iqr")).alias("upper_bound"))
+
+
+def outlier_bounds(lines: DataFrame, value_col: str = "total_price", k: float = 3.0) -> DataFrame:
+    """The value bounds, with the number of lines and of outliers: n_lines, n_outliers."""
+    bounds = value_bounds(lines, value_col, k)
     v = F.col(value_col)
     counts = (lines.select(v.alias("_v")).crossJoin(F.broadcast(bounds))
               .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -93,14 +98,14 @@ def remove_outliers(lines: DataFrame, bounds: DataFrame, value_col: str = "total
 def clean_transactions(raw: DataFrame, k: float = 3.0) -> DataFrame:
     """Raw retail lines to the cleaned transaction fact (13 columns, duplicates kept)."""
     normalized = normalize_lines(filter_valid_lines(raw))
-    bounds = outlier_bounds(normalized, k=k)
+    bounds = value_bounds(normalized, k=k)
     return remove_outliers(normalized, bounds).select(*FACT_COLUMNS)
 
 
 def cleaning_audit(raw: DataFrame, k: float = 3.0) -> DataFrame:
     """Lines removed and left per cleaning rule, each charged to the first rule it fails."""
     normalized = normalize_lines(filter_valid_lines(raw))
-    bounds = outlier_bounds(normalized, k=k).select("lower_bound", "upper_bound")
+    bounds = value_bounds(normalized, k=k).select("lower_bound", "upper_bound")
     rules = retail_rules()
     rule_names = [n for n, _ in rules] + ["outlier"]
     step = F.lit(0)

@@ -94,9 +94,9 @@ def variance_waterfall(sales: DataFrame, year: int = 2024, metric: str = "sales"
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1))
     out = agg.withColumn("level", level.cast("int")).where(F.col("level").isNotNull())
-    # Level 1 has at most 12 rows; the running sum is taken over those only.
-    running = F.when(F.col("level") == 1, F.sum(F.when(F.col("level") == 1, F.col("cy") - F.col("py"))).over(
-        Window.partitionBy("level").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)))
+    # Month rows have no country or product, so they alone share a window; detail rows spread by theirs.
+    running = F.when(F.col("level") == 1, F.sum(F.col("cy") - F.col("py")).over(
+        Window.partitionBy("level", "country", "Product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)))
     return out.select("level", F.col("month").cast("int"), "country", F.col("Product_id").alias("product_id"), "cy",
                       "py", (F.col("cy") - F.col("py")).alias("variance"), running.alias("running_variance"))
 

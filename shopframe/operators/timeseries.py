@@ -122,22 +122,13 @@ def cohort_matrix(retention: DataFrame, max_index: int) -> DataFrame:
             .agg(F.first("customers")))
 
 
-def approx_monthly_customers(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimates of distinct customers and orders per month.
-
-    HyperLogLog sketches (relative standard deviation ``rsd``, a few kilobytes
-    per partial sketch whatever the month's size) give every month's counts.
-    For small counts a single register collision is already a large relative
-    error, so months estimated below ``exact_below`` are recounted exactly: a
-    semi-join on those few months re-reads only their lines. Large months keep
-    the sketch, where 1% deviation puts a 5% error bound five deviations away.
+def approx_monthly_customers(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimates of distinct customers and orders per month from one pass of HyperLogLog sketches.
+
+    A sketch of 2**``precision`` registers (16 KB at most) is exact for small
+    months in practice and within about 1% for large ones.
     """
-    est = fact.groupBy("year_month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("_c"),
-        F.approx_count_distinct("invoice_no", rsd).cast("long").alias("_o"))
-    small = est.where((F.col("_c") < exact_below) | (F.col("_o") < exact_below)).select("year_month")
-    exact = (fact.join(small, "year_month", "left_semi").groupBy("year_month")
-             .agg(F.count_distinct("customer_id").cast("long").alias("_ce"),
-                  F.count_distinct("invoice_no").cast("long").alias("_oe")))
-    return est.join(exact, "year_month", "left").select(
-        "year_month", F.coalesce("_ce", "_c").alias("customers"), F.coalesce("_oe", "_o").alias("orders"))
+    def distinct(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(precision))).cast("long")
+
+    return fact.groupBy("year_month").agg(distinct("customer_id").alias("customers"), distinct("invoice_no").alias("orders"))

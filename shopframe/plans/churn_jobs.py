@@ -230,7 +230,7 @@ CHURN_FEATURES_AT_CUTOFF_SQL = with_ctes(FACT_CTES + [
     ("cut", "SELECT max(invoice_date) - INTERVAL 90 DAY AS c FROM fact"),
     ("before", "SELECT f.* FROM fact f, cut WHERE f.invoice_date < cut.c"),
     ("back", """SELECT DISTINCT customer_id FROM fact f, cut
-      WHERE f.invoice_date >= cut.c AND f.invoice_date < cut.c + INTERVAL 90 DAY"""),
+      WHERE f.invoice_date >= cut.c AND f.invoice_date <= cut.c + INTERVAL 90 DAY"""),
     ("labels", f"""SELECT customer_id, {whole_days_sql('max(invoice_date)', '(SELECT c FROM cut)')} AS days_since_purchase,
       CASE WHEN customer_id IN (SELECT customer_id FROM back) THEN 0 ELSE 1 END AS is_churned
       FROM before GROUP BY customer_id"""),

@@ -9,14 +9,14 @@ pair counts, and equals the dimension computed over all lines at once.
 
 Storage layout under ``<root>/<name>/``:
 
-* ``state/run=<seq>-<run>/`` - one full state version per merged batch;
+* ``state/batch=<id>/attempt=<seq>-<run>/`` - the full state after each merged
+  batch. Spark marks it complete at the end, and that marker alone says that
+  the batch is merged, so no stop can leave a state without its entry;
 * ``pairs/batch=<id>/attempt=<run>/`` - the new (key, invoice) pairs of each
-  batch (the first complete attempt counts);
-* ``log/batch=<id>/``   - written last; a batch listed here is merged, and a
-  replay of it is skipped.
+  batch (the first complete attempt counts).
 
-A batch stopped half-way has no log entry, so its rerun redoes the work; a
-complete ``pairs`` attempt of that batch is reused, not rewritten.
+The rerun of a batch stopped half-way redoes its state from that of the last
+merged batch; a complete ``pairs`` attempt of it is reused, not rewritten.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shopframe.plans._sql import FACT_CTES, HOME_COUNTRY, with_ctes
 from shopframe.plans.retail import normalized
 from shopframe.session import new_run_id, output_root
-from shopframe.sources.sinks import list_dir, mark_complete, path_exists
+from shopframe.sources.sinks import list_dir, path_exists
 
 
 @dataclass(frozen=True)
@@ -71,17 +71,20 @@ def _base(root: str, spec: DimensionSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
 
 
+def _states(spark: SparkSession, base: str) -> dict[str, str]:
+    """Complete state folder of each merged batch, in merge order."""
+    found = [(e.split("=", 1)[1], f"{base}/state/{b}/{e}", b.split("=", 1)[1])
+             for b in list_dir(spark, f"{base}/state") for e in list_dir(spark, f"{base}/state/{b}")
+             if path_exists(spark, f"{base}/state/{b}/{e}/_SUCCESS")]
+    return {batch: path for _, path, batch in sorted(found)}
+
+
 def merged_batches(spark: SparkSession, root: str, spec: DimensionSpec) -> list[str]:
-    base = _base(root, spec)
-    return [e.split("=", 1)[1] for e in list_dir(spark, f"{base}/log")
-            if e.startswith("batch=") and path_exists(spark, f"{base}/log/{e}/_SUCCESS")]
+    return list(_states(spark, _base(root, spec)))
 
 
 def _latest_state(spark: SparkSession, base: str) -> str | None:
-    for e in reversed(list_dir(spark, f"{base}/state")):
-        if e.startswith("run=") and path_exists(spark, f"{base}/state/{e}/_SUCCESS"):
-            return f"{base}/state/{e}"
-    return None
+    return next(reversed(_states(spark, base).values()), None)
 
 
 def _pairs_attempt(spark: SparkSession, base: str, batch_id: str) -> str | None:
@@ -116,8 +119,7 @@ def merge_batch(spark: SparkSession, root: str, lines: DataFrame, batch_id: str,
     if previous is not None:
         state = _merge_states(spark.read.parquet(previous), state, spec.key)
     seq = f"{len(done) + 1:09d}-{run_id}"
-    state.write.parquet(f"{base}/state/run={seq}")
-    mark_complete(spark, f"{base}/log/batch={batch_id}")
+    state.write.parquet(f"{base}/state/batch={batch_id}/attempt={seq}")
     return True
 
 
@@ -141,16 +143,21 @@ def current_dimension(spark: SparkSession, root: str, spec: DimensionSpec = CUST
                          F.col("_inv").cast("long").alias("num_transactions"))
 
 
-def backfill(spark: SparkSession, data_dir: str, root: str, spec: DimensionSpec, batch_col: str = "year") -> DataFrame:
-    """Merge the cleaned (normalised) lines batch by batch in ``batch_col`` order.
+def backfill(spark: SparkSession, data_dir: str, root: str, spec: DimensionSpec) -> DataFrame:
+    """Merge the cleaned (normalised) lines year by year, and return the dimension.
 
-    The loop runs once per distinct batch value (years by default, a bounded
-    handful); each merge is itself a distributed job.
+    A batch is named by its year and a digest of its lines. A rerun over the
+    same lines merges nothing. When lines have arrived in a merged year, its
+    digest differs, and the dimension is merged anew in a generation of its own.
+    The loop runs once per year; each merge is itself a distributed job.
     """
     lines = normalized(spark, data_dir)
-    values = [r[0] for r in lines.select(batch_col).distinct().orderBy(batch_col).collect()]
-    for v in values:
-        merge_batch(spark, root, lines.where(F.col(batch_col) == F.lit(v)), f"{batch_col}-{v}", spec)
+    digest = F.concat_ws("-", "year", F.count("*"), F.hex(F.sum(F.xxhash64(*lines.columns).bitwiseAND(0xFFFFFFFF))))
+    years = {r.batch: r.year for r in lines.groupBy("year").agg(digest.alias("batch")).orderBy("year").collect()}
+    folders = [f"{root}/{e}" for e in reversed(list_dir(spark, root)) if e.startswith("generation=")]
+    root = next((f for f in folders if set(merged_batches(spark, f, spec)) <= set(years)), f"{root}/generation={new_run_id()}")
+    for batch, year in years.items():
+        merge_batch(spark, root, lines.where(F.col("year") == year), batch, spec)
     return current_dimension(spark, root, spec)
 
 

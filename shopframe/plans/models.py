@@ -121,18 +121,15 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def _load_or_train(spark: SparkSession, data_dir: str, out_root: str | None, name: str | None = None):
-    """(model name, model, preparation): the best published model, or a fresh fit."""
+    """(model name, model, preparation) of the best published model; trains and publishes when there is none."""
     root = out_root or output_root(spark, data_dir)
+    if current_version(spark, root, "churn_models") is None:
+        churn_model_training(spark, data_dir, out_root)
     version = current_version(spark, root, "churn_models")
-    if version is not None:
-        report = spark.read.option("header", True).option("inferSchema", True).csv(f"{version}/model_comparison")
-        best = name or report.orderBy(F.col("roc_auc").desc(), F.col("model").asc()).first()["model"]
-        model = MODEL_CLASSES[best].load(f"{version}/{MODEL_FOLDERS[best]}")
-        prep = churn_model.Preparation.from_frame(spark.read.parquet(f"{version}/preparation"))
-        return best, model, prep
-    prep, train, test, fitted, comparison = train_churn_models(spark, _features(spark, data_dir))
-    best = name or comparison.first()["model"]
-    return best, fitted[best], prep
+    report = spark.read.option("header", True).option("inferSchema", True).csv(f"{version}/model_comparison")
+    best = name or report.orderBy(F.col("roc_auc").desc(), F.col("model").asc()).first()["model"]
+    model = MODEL_CLASSES[best].load(f"{version}/{MODEL_FOLDERS[best]}")
+    return best, model, churn_model.Preparation.from_frame(spark.read.parquet(f"{version}/preparation"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

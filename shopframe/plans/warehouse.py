@@ -7,9 +7,10 @@ cleans them, and publishes three tables under an output root:
   year range prune whole folders;
 * ``customers`` and ``products`` - dimensions computed from the published fact.
 
-Every run writes a new version of each table (see ``sources.sinks``); readers
-always see the newest complete version, so a rerun replaces the tables whole
-and a failed run leaves the previous ones readable.
+Every run writes the three tables into one new version of the warehouse, checks
+them against the cleaned rows and only then marks the version complete. Readers
+take the newest complete version, so a rerun replaces the tables together and a
+failed run leaves the previous ones readable.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.functions import money_sum
 from shopframe.operators import cleaning, customers
 from shopframe.plans._sql import FACT_CTES, with_ctes
 from shopframe.plans.retail import fact
 from shopframe.session import new_run_id, output_root
-from shopframe.sources.sinks import publish_csv, publish_parquet, read_current, current_version
+from shopframe.sources.sinks import current_version, mark_complete, publish_csv, version_path
 
 TABLES = ("transactions", "customers", "products")
 
@@ -32,17 +34,15 @@ class ReconciliationError(RuntimeError):
     """The published fact does not match the cleaned rows."""
 
 
-def reconcile(published: DataFrame, cleaned: DataFrame, tolerance: float = 0.01) -> dict:
-    """Row count, distinct customers and revenue of both sides (one aggregate each)."""
+def reconcile(published: DataFrame, cleaned: DataFrame) -> dict:
+    """Row count, distinct customers and exact revenue of both sides (one aggregate each)."""
     def stats(df):
         return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers"),
-                      F.sum("total_price").alias("revenue")).first()
+                      money_sum("total_price").alias("revenue")).first()
     a, b = stats(published), stats(cleaned)
     result = {"rows": (a["rows"], b["rows"]), "customers": (a["customers"], b["customers"]),
               "revenue": (a["revenue"], b["revenue"])}
-    ok = a["rows"] == b["rows"] and a["customers"] == b["customers"] and \
-        abs((a["revenue"] or 0.0) - (b["revenue"] or 0.0)) <= tolerance
-    if not ok:
+    if a != b:
         raise ReconciliationError(str(result))
     return result
 
@@ -52,20 +52,23 @@ def retail_warehouse_load(spark: SparkSession, data_dir: str, out_root: str | No
     root = out_root or output_root(spark, data_dir)
     run_id = new_run_id()
     cleaned = fact(spark, data_dir)
-    fact_path = publish_parquet(cleaned, root, "transactions", run_id, partition_by=["year"])
-    published = spark.read.parquet(fact_path).select(*cleaning.FACT_COLUMNS)
-    publish_parquet(customers.customer_dim(published), root, "customers", run_id)
-    publish_parquet(customers.product_dim(published), root, "products", run_id)
+    version = version_path(root, "warehouse", run_id)
+    cleaned.write.partitionBy("year").parquet(f"{version}/transactions")
+    published = spark.read.parquet(f"{version}/transactions").select(*cleaning.FACT_COLUMNS)
+    customers.customer_dim(published).write.parquet(f"{version}/customers")
+    customers.product_dim(published).write.parquet(f"{version}/products")
     reconcile(published, cleaned)
+    mark_complete(spark, version)
     return published
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str, out_root: str | None = None) -> dict[str, DataFrame]:
     """The current published tables, loading the warehouse first if it is empty."""
     root = out_root or output_root(spark, data_dir)
-    if any(current_version(spark, root, t) is None for t in TABLES):
+    if current_version(spark, root, "warehouse") is None:
         retail_warehouse_load(spark, data_dir, root)
-    tables = {t: read_current(spark, root, t) for t in TABLES}
+    version = current_version(spark, root, "warehouse")
+    tables = {t: spark.read.parquet(f"{version}/{t}") for t in TABLES}
     tables["transactions"] = tables["transactions"].select(*cleaning.FACT_COLUMNS)
     return tables
 
@@ -119,17 +122,16 @@ def quality_checks(spark: SparkSession, data_dir: str, out_root: str | None = No
                F.count_if(F.col("total_price") <= 0).alias("non_positive_total"),
                F.count_if(~F.col("year").between(2009, 2012)).alias("year_out_of_range"),
                F.count(F.lit(1)).alias("_rows"), F.count_distinct("customer_id").alias("_cust"),
-               F.sum("total_price").alias("_rev"))
+               money_sum("total_price").alias("_rev"))
     cs = cust.agg(F.count_if(F.col("first_purchase_date") > F.col("last_purchase_date")).alias("dim_first_after_last"),
                   F.count(F.lit(1)).alias("_dim_rows"))
-    cl = cleaned.agg(F.count(F.lit(1)).alias("_c_rows"), F.sum("total_price").alias("_c_rev"))
+    cl = cleaned.agg(F.count(F.lit(1)).alias("_c_rows"), money_sum("total_price").alias("_c_rev"))
     row = fs.crossJoin(cs).crossJoin(cl).select(
         "null_customer", "non_positive_quantity", "non_positive_price", "non_positive_total", "year_out_of_range",
         "dim_first_after_last",
         F.abs(F.col("_rows") - F.col("_c_rows")).alias("row_count_mismatch"),
         F.abs(F.col("_cust") - F.col("_dim_rows")).alias("customer_count_mismatch"),
-        F.when(F.abs(F.coalesce(F.col("_rev"), F.lit(0.0)) - F.coalesce(F.col("_c_rev"), F.lit(0.0))) > 0.01, 1)
-        .otherwise(0).alias("revenue_mismatch"))
+        F.when(F.col("_rev").eqNullSafe(F.col("_c_rev")), 0).otherwise(1).alias("revenue_mismatch"))
     checks = row.columns
     long = row.select(*[F.col(c).cast("long") for c in checks]).unpivot([], checks, "check", "violations")
     return long.select("check", "violations", (F.col("violations") == 0).alias("passed"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from shopframe.operators.cleaning import (clean_order_lines, enrich_order_lines, filter_valid_lines,
                                           normalize_lines, retail_rules)
 from shopframe.plans._sql import FACT_CTES, ORDER_CTES, with_ctes
-from shopframe.session import output_root
-from shopframe.sources.sinks import list_dir, mark_complete, path_exists
+from shopframe.session import new_run_id, output_root
+from shopframe.sources.sinks import list_dir, path_exists
 from shopframe.sources.tables import SCHEMAS
 
 
@@ -78,23 +78,27 @@ def stream_retail_ingest(spark: SparkSession, data_dir: str, out_root: str | Non
 def _complete_versions(df: DataFrame, folder: str):
     """foreachBatch sink writing each complete result as version ``batch=<id>``.
 
-    A retried batch finds its version already complete and skips it, so the
-    sink is idempotent; readers take the newest complete version.
+    Every attempt writes a folder of its own, which Spark marks complete at the
+    end, so a batch stopped half-way can be retried. A batch that has a complete
+    attempt is skipped; readers take the newest complete version.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/batch={batch_id:012d}"
         spark = batch.sparkSession
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("errorifexists").parquet(f"{target}/data")
-        mark_complete(spark, target)
+        if _complete_attempt(spark, target) is None:
+            batch.write.parquet(f"{target}/attempt={new_run_id()}")
     return write
 
 
+def _complete_attempt(spark: SparkSession, target: str) -> str | None:
+    attempts = (f"{target}/{e}" for e in list_dir(spark, target) if e.startswith("attempt="))
+    return next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
+
+
 def _latest(spark: SparkSession, folder: str) -> str | None:
     for entry in reversed(list_dir(spark, folder)):
-        if entry.startswith("batch=") and path_exists(spark, f"{folder}/{entry}/_SUCCESS"):
-            return f"{folder}/{entry}/data"
+        if entry.startswith("batch=") and (found := _complete_attempt(spark, f"{folder}/{entry}")):
+            return found
     return None
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from shopframe.operators.timeseries import approx_monthly_customers
 from shopframe.plans import customer_value, retail
 
 
@@ -30,3 +31,10 @@ def test_approximate_tiers_differ_only_near_edges(spark, small_dir):
         rank = np.searchsorted(values, v)
         near = [abs(rank - p * (n - 1)) <= 0.01 * n + 1 for p in (0.25, 0.5, 0.75, 0.9)]
         assert any(near), cid
+
+
+def test_sketches_stay_within_five_percent_at_any_month_size(spark):
+    sizes = spark.createDataFrame([(n,) for n in (10, 300, 5_000, 100_000)], "n long")
+    rows = sizes.selectExpr("cast(n as string) AS year_month", "explode(sequence(1, n)) AS customer_id").selectExpr("*", "concat('i', customer_id) AS invoice_no")
+    for r in approx_monthly_customers(rows.unionByName(rows)).collect():
+        assert abs(r.customers - int(r.year_month)) <= 0.05 * int(r.year_month) and abs(r.orders - int(r.year_month)) <= 0.05 * int(r.year_month)
