@@ -18,7 +18,7 @@ from shopframe.plans.dashboards import house_month, house_slice, plant
 from shopframe.plans.orders import raw_orders
 from shopframe.plans.retail import fact
 from shopframe.session import new_run_id, output_root
-from shopframe.sources.sinks import publish_csv, publish_parquet
+from shopframe.sources.sinks import publish_csv, publish_parquet, version_path
 
 
 def _root(spark: SparkSession, data_dir: str, out_root: str | None) -> str:
@@ -129,3 +129,17 @@ def report_export(spark: SparkSession, data_dir: str, out_root: str | None = Non
             .select(F.lit(name).alias("report"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return listing.join(counts, "report")
+
+
+def transactions_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Save the cleaned fact as header CSV for the next job and return what that job reads.
+
+    Quotes are doubled and white space kept, so text with commas, quotes,
+    backslashes or line breaks comes back unchanged. A rerun replaces the files.
+    """
+    root, cleaned = _root(spark, data_dir, out_root), fact(spark, data_dir)
+    text = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    path = version_path(root, "transactions_csv", new_run_id())
+    cleaned.write.options(**text).csv(path)
+    return spark.read.schema(cleaned.schema).options(**text, multiLine=True).csv(path)
