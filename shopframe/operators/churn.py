@@ -7,12 +7,12 @@ small aggregates joined by broadcast.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.functions import first_by_order, safe_div, whole_days
+from shopframe.functions import safe_div, whole_days
+from shopframe.operators.cleaning import clean_transactions, filter_valid_lines
+from shopframe.operators.customers import home_countries
 
 RISK_BANDS = [("Low Risk", 0.3), ("Medium Risk", 0.6), ("High Risk", 0.8), ("Critical Risk", None)]
 HIGH_RISK = ["High Risk", "Critical Risk"]
@@ -63,8 +63,8 @@ def churn_features(fact: DataFrame, labels: DataFrame | None = None, top_countri
         F.stddev_samp("total_price").alias("_sd"),
         F.min("total_price").cast("double").alias("min_order_value"),
         F.max("total_price").cast("double").alias("max_order_value"),
-        F.max("invoice_date").alias("_last"),
-        first_by_order("country", "invoice_date", "invoice_no", "country").alias("_home"))
+        F.max("invoice_date").alias("_last"))
+    agg = agg.join(home_countries(fact).withColumnRenamed("home_country", "_home"), "customer_id")
     if labels is None:
         ref = fact.agg(F.max("invoice_date").alias("_ref"))
         days = whole_days("_last", "_ref")
@@ -138,17 +138,34 @@ def churn_features_at_cutoff(fact: DataFrame, cutoff, threshold_days: int = 90,
     return churn_features(before, labels, top_countries, threshold_days)
 
 
+def examples_before_latest(raw: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Training examples from raw lines whose label does not leak into the features.
+
+    The cut-off lies ``horizon_days`` before the latest valid line. Features, and
+    the outlier bounds behind them, are computed as if only the lines before it
+    existed. ``is_churned`` is 1 for customers without any valid line, outliers
+    included, from the cut-off on. A table without valid lines gives no example.
+    """
+    valid = filter_valid_lines(raw)
+    latest = F.lit(valid.agg(F.max("InvoiceDate")).first()[0]).cast("timestamp_ntz")
+    cutoff = latest - F.make_interval(days=F.lit(horizon_days))
+    came_back = (valid.where(F.col("InvoiceDate") >= cutoff).select(F.col("CustomerID").alias("customer_id")).distinct()
+                 .withColumn("_back", F.lit(1)))
+    features = churn_features(clean_transactions(raw.where(F.col("InvoiceDate") < cutoff))).drop("is_churned")
+    return (features.join(came_back, "customer_id", "left")
+            .withColumn("is_churned", F.when(F.col("_back").isNull(), 1).otherwise(0)).drop("_back"))
+
+
 def churn_class_comparison(features: DataFrame, cols: list[str] = COMPARISON_FEATURES) -> DataFrame:
     """Mean of each feature for churned and active customers, and the difference."""
     aggs = []
     for c in cols:
         aggs += [F.avg(F.when(F.col("is_churned") == 1, F.col(c))).alias(f"{c}__1"),
                  F.avg(F.when(F.col("is_churned") == 0, F.col(c))).alias(f"{c}__0")]
-    row = features.agg(*aggs)
-    parts = [row.select(F.lit(c).alias("feature"), F.col(f"{c}__1").cast("double").alias("churned_mean"),
-                        F.col(f"{c}__0").cast("double").alias("active_mean"),
-                        (F.col(f"{c}__1") - F.col(f"{c}__0")).cast("double").alias("difference")) for c in cols]
-    return reduce(DataFrame.unionByName, parts)
+    compared = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}__1").cast("double").alias("churned_mean"),
+                         F.col(f"{c}__0").cast("double").alias("active_mean"),
+                         (F.col(f"{c}__1") - F.col(f"{c}__0")).cast("double").alias("difference")) for c in cols]
+    return features.agg(*aggs).select(F.inline(F.array(*compared)))
 
 
 def stand_in_scores(features: DataFrame) -> DataFrame:

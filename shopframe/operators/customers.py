@@ -18,6 +18,16 @@ def _home_country():
     return first_by_order("country", "invoice_date", "invoice_no", "country")
 
 
+def home_countries(fact: DataFrame) -> DataFrame:
+    """``home_country`` of each customer: that of the earliest line.
+
+    Taking the smallest row with text sorts its input, so lines are first
+    reduced to one row per invoice and country.
+    """
+    invoices = fact.select("customer_id", "invoice_date", "invoice_no", "country").distinct()
+    return invoices.groupBy("customer_id").agg(_home_country().alias("home_country"))
+
+
 def customer_base(fact: DataFrame) -> DataFrame:
     """Every per-customer measure the customer analyses need, in one aggregate.
 
@@ -25,9 +35,9 @@ def customer_base(fact: DataFrame) -> DataFrame:
     so a job that needs several of them aggregates the lines once (and can
     materialise this customer-sized table) instead of once per analysis.
     """
-    return fact.groupBy("customer_id").agg(
+    measures = fact.groupBy("customer_id").agg(
         F.count_distinct("invoice_no").cast("long").alias("invoices"),
-        F.sum("total_price").cast("double").alias("revenue"),
+        money_sum("total_price").alias("revenue"),
         F.avg("total_price").alias("mean_line_value"),
         F.stddev_samp("total_price").alias("sd_line_value"),
         F.min("total_price").cast("double").alias("min_line_value"),
@@ -35,20 +45,22 @@ def customer_base(fact: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
         F.sum("quantity").cast("long").alias("quantity"),
-        F.count_distinct("stock_code").cast("long").alias("products"),
-        _home_country().alias("home_country"))
+        F.count_distinct("stock_code").cast("long").alias("products"))
+    return measures.join(home_countries(fact), "customer_id")
 
 
 def customer_dim(fact: DataFrame) -> DataFrame:
     """Customers dimension: home country (earliest line), first/last purchase,
     distinct invoices, revenue and mean line value."""
-    return fact.groupBy("customer_id").agg(
+    invoices = fact.groupBy("customer_id", "invoice_no", "invoice_date", "country").agg(
+        F.count("total_price").alias("lines"), money_sum("total_price").alias("revenue"))
+    return invoices.groupBy("customer_id").agg(
         _home_country().alias("country"),
         F.min("invoice_date").alias("first_purchase_date"),
         F.max("invoice_date").alias("last_purchase_date"),
         F.count_distinct("invoice_no").cast("long").alias("total_transactions"),
-        F.sum("total_price").cast("double").alias("total_revenue"),
-        F.avg("total_price").alias("avg_order_value"))
+        F.sum("revenue").alias("total_revenue"),
+        safe_div(F.sum("revenue"), F.sum("lines")).alias("avg_order_value"))
 
 
 def product_dim(fact: DataFrame) -> DataFrame:
@@ -67,20 +79,19 @@ def customer_summary(fact: DataFrame) -> DataFrame:
     products, home country and lifespan in whole days."""
     agg = fact.groupBy("customer_id").agg(
         F.count_distinct("invoice_no").cast("long").alias("total_orders"),
-        F.sum("total_price").cast("double").alias("total_revenue"),
+        money_sum("total_price").alias("total_revenue"),
         F.avg("total_price").alias("avg_order_value"),
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
-        F.count_distinct("stock_code").cast("long").alias("unique_products"),
-        _home_country().alias("country"))
-    return agg.withColumn("lifespan_days", whole_days("first_purchase", "last_purchase"))
+        F.count_distinct("stock_code").cast("long").alias("unique_products"))
+    homes = home_countries(fact).withColumnRenamed("home_country", "country")
+    return agg.join(homes, "customer_id").withColumn("lifespan_days", whole_days("first_purchase", "last_purchase"))
 
 
 def customer_profile(fact: DataFrame) -> DataFrame:
     """Profile of every customer; avg_order_value is revenue per invoice and
     purchase_frequency_days = lifespan / orders (0 for a single order)."""
     agg = fact.groupBy("customer_id").agg(
-        _home_country().alias("country"),
         F.count_distinct("invoice_no").cast("long").alias("total_orders"),
         F.sum("quantity").cast("long").alias("total_items"),
         F.sum("total_price").cast("double").alias("total_revenue"),
@@ -88,8 +99,8 @@ def customer_profile(fact: DataFrame) -> DataFrame:
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("stock_code").cast("long").alias("unique_products"))
     life = whole_days("first_purchase", "last_purchase")
-    return agg.select(
-        "customer_id", "country", "total_orders", "total_items", "total_revenue",
+    return agg.join(home_countries(fact), "customer_id").select(
+        "customer_id", F.col("home_country").alias("country"), "total_orders", "total_items", "total_revenue",
         safe_div("total_revenue", "total_orders").alias("avg_order_value"),
         "first_purchase", "last_purchase", "unique_products", life.alias("lifespan_days"),
         F.when(F.col("total_orders") == 1, F.lit(0.0))

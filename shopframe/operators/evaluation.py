@@ -7,8 +7,6 @@ task ever sorts all customers.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,31 +32,23 @@ def classification_report(pred: DataFrame, actual: str = "actual", predicted: st
     def z(c):
         return F.coalesce(c, F.lit(0.0))
 
-    def cls(label: str, tp, fp, fn, support):
-        prec = z(safe_div(tp, tp + fp))
-        rec = z(safe_div(tp, tp + fn))
-        f1 = z(safe_div(F.lit(2.0) * prec * rec, prec + rec))
-        return cm.select(F.lit(label).alias("label"), prec.alias("precision"), rec.alias("recall"),
-                         f1.alias("f1"), support.cast("long").alias("support"))
+    def measures(hits, false_hits, missed):
+        precision, recall = z(safe_div(hits, hits + false_hits)), z(safe_div(hits, hits + missed))
+        return precision, recall, z(safe_div(F.lit(2.0) * precision * recall, precision + recall))
+
+    def line(label: str, values, support):
+        named = [v.alias(m) for m, v in zip(("precision", "recall", "f1"), values)]
+        return F.struct(F.lit(label).alias("label"), *named, support.cast("long").alias("support"))
 
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
-    c0 = cls("0", tn, fn, fp, tn + fp)
-    c1 = cls("1", tp, fp, fn, tp + fn)
-    total = tn + fp + fn + tp
-    acc = cm.select(F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
-                    F.lit(None).cast("double").alias("recall"),
-                    z(safe_div(tp + tn, total)).alias("f1"), total.cast("long").alias("support"))
-    both = c0.select(*[F.col(c).alias(f"{c}_0") for c in c0.columns]).crossJoin(
-        c1.select(*[F.col(c).alias(f"{c}_1") for c in c1.columns]))
-    n = F.col("support_0") + F.col("support_1")
-    macro = both.select(F.lit("macro avg").alias("label"),
-                        *[((F.col(f"{m}_0") + F.col(f"{m}_1")) / 2.0).alias(m) for m in ("precision", "recall", "f1")],
-                        n.cast("long").alias("support"))
-    weighted = both.select(F.lit("weighted avg").alias("label"),
-                           *[z(safe_div(F.col(f"{m}_0") * F.col("support_0") + F.col(f"{m}_1") * F.col("support_1"), n))
-                             .alias(m) for m in ("precision", "recall", "f1")],
-                           n.cast("long").alias("support"))
-    return reduce(DataFrame.unionByName, [c0, c1, acc, macro, weighted])
+    active, churned = measures(tn, fn, fp), measures(tp, fp, fn)
+    n_active, n_churned, total = tn + fp, tp + fn, tn + fp + fn + tp
+    none = F.lit(None).cast("double")
+    return cm.select(F.inline(F.array(
+        line("0", active, n_active), line("1", churned, n_churned),
+        line("accuracy", (none, none, z(safe_div(tp + tn, total))), total),
+        line("macro avg", [(a + b) / 2.0 for a, b in zip(active, churned)], total),
+        line("weighted avg", [z(safe_div(a * n_active + b * n_churned, total)) for a, b in zip(active, churned)], total))))
 
 
 def _score_cumulants(scores: DataFrame, score: str, actual: str) -> DataFrame:

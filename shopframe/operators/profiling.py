@@ -6,8 +6,6 @@ DataFrames (one row per column or statistic) rather than printed text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,28 +19,28 @@ def null_profile(df: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}"))
-    row = df.agg(*aggs)
-    parts = []
-    for i, f in enumerate(fields):
-        parts.append(row.select(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_nn{i}").cast("long").alias("non_null"),
-            (F.col("_rows") - F.col(f"_nn{i}")).cast("long").alias("nulls"),
-            pct(F.col("_rows") - F.col(f"_nn{i}"), "_rows").alias("null_pct")))
-    return reduce(DataFrame.unionByName, parts)
+    columns = [F.struct(
+        F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.col(f"_nn{i}").cast("long").alias("non_null"),
+        (F.col("_rows") - F.col(f"_nn{i}")).cast("long").alias("nulls"),
+        pct(F.col("_rows") - F.col(f"_nn{i}"), "_rows").alias("null_pct")) for i, f in enumerate(fields)]
+    return df.agg(*aggs).select(F.inline(F.array(*columns)))
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per numeric column."""
-    parts = []
-    for c in cols:
-        basic = df.agg(F.count(c).cast("long").alias("count"), F.avg(c).alias("mean"),
-                       F.stddev_samp(c).alias("std"), F.min(c).cast("double").alias("min"),
-                       F.max(c).cast("double").alias("max"))
-        q = exact_percentiles(df, c, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-        parts.append(basic.crossJoin(q).select(F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-                                               "p25", "p50", "p75", "max"))
-    return reduce(DataFrame.unionByName, parts)
+    aggs, columns = [], []
+    for i, c in enumerate(cols):
+        aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(c).cast("long").alias("count"), F.avg(c).alias("mean"),
+                             F.stddev_samp(c).alias("std"), F.min(c).cast("double").alias("min"),
+                             F.max(c).cast("double").alias("max")).alias(f"_basic{i}"))
+        basic = [F.col(f"_basic{i}")[m].alias(m) for m in ("column_name", "count", "mean", "std", "min")]
+        quartiles = [F.col(f"_p{p}_{i}").alias(f"p{p}") for p in (25, 50, 75)]
+        columns.append(F.struct(*basic, *quartiles, F.col(f"_basic{i}")["max"].alias("max")))
+    row = df.agg(*aggs)
+    for i, c in enumerate(cols):
+        row = row.crossJoin(exact_percentiles(df, c, [0.25, 0.5, 0.75], [f"_p{p}_{i}" for p in (25, 50, 75)]))
+    return row.select(F.inline(F.array(*columns)))
 
 
 def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:

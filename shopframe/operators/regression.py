@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import safe_div
 from shopframe.functions.histogram import equal_width_histogram
-from shopframe.functions.ranking import global_rank
+from shopframe.functions.ranking import global_rank, materialize
 
 SPEND_FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
 SPEND_LABEL = "yearly_amount_spent"
@@ -164,12 +164,21 @@ def _poly(coeffs: list[float], x: Column) -> Column:
     return acc
 
 
-def normal_quantile(p: Column) -> Column:
-    """Standard normal quantile of probability ``p`` in (0, 1), as a native expression."""
+def tail_depth(p: Column) -> Column:
+    """How far ``p`` lies in a tail, as ``normal_quantile`` needs it."""
+    return F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
+
+
+def normal_quantile(p: Column, depth: Column | None = None) -> Column:
+    """Standard normal quantile of probability ``p`` in (0, 1), as a native expression.
+
+    The polynomials repeat ``p`` and ``tail_depth(p)`` often. Where ``p`` is an
+    expression, put both in columns of their own, to keep the generated code small.
+    """
     q = p - F.lit(0.5)
     r_c = F.lit(0.180625) - q * q
     central = q * _poly(_A, r_c) / _poly(_B, r_c)
-    r = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
+    r = tail_depth(p) if depth is None else depth
     near = _poly(_C, r - F.lit(1.6)) / _poly(_D, r - F.lit(1.6))
     far = _poly(_E, r - F.lit(5.0)) / _poly(_F, r - F.lit(5.0))
     tail = F.when(r <= 5.0, near).otherwise(far)
@@ -189,7 +198,9 @@ def residual_qq(res: DataFrame) -> DataFrame:
     m = (F.when(F.col("position") == F.col("_n"), m_n)
          .when(F.col("position") == 1, F.lit(1.0) - m_n)
          .otherwise((i - F.lit(0.3175)) / (nn + F.lit(0.365))))
-    pts = ranked.crossJoin(F.broadcast(n)).select("position", normal_quantile(m).alias("theoretical"), "sample")
+    placed = (ranked.crossJoin(F.broadcast(n)).select("position", "sample", m.alias("_p"))
+              .withColumn("_depth", tail_depth(F.col("_p"))))
+    pts = materialize(placed.select("position", normal_quantile(F.col("_p"), F.col("_depth")).alias("theoretical"), "sample"))
     line = pts.agg(F.regr_slope("sample", "theoretical").alias("slope"),
                    F.regr_intercept("sample", "theoretical").alias("intercept"))
     return pts.crossJoin(F.broadcast(line)).select(F.col("position").cast("long"), "theoretical", "sample", "slope",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.functions import pct, whole_days
+from shopframe.functions import money_sum, pct, whole_days
 from shopframe.functions.ranking import global_rank, materialize
 
 
@@ -24,7 +24,7 @@ def rfm_metrics(fact: DataFrame, reference_time=None) -> DataFrame:
     per_customer = fact.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"),
         F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("total_price").alias("monetary"))
+        money_sum("total_price").alias("monetary"))
     if reference_time is None:
         ref = fact.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("_ref"))
     else:

@@ -17,7 +17,7 @@ from shopframe.operators import churn, churn_model, regression
 from shopframe.plans.churn_jobs import _features
 from shopframe.plans.customer_value import _report
 from shopframe.session import new_run_id, output_root
-from shopframe.sources.sinks import current_version, mark_complete, publish_csv, publish_parquet
+from shopframe.sources.sinks import current_version, mark_complete, publish_csv, publish_parquet, version_path
 from shopframe.sources.tables import read_table
 
 MODEL_CLASSES = {"Logistic Regression": LogisticRegressionModel, "Random Forest": RandomForestClassificationModel,
@@ -102,16 +102,15 @@ def train_churn_models(spark: SparkSession, features: DataFrame, trees: int = 10
     return prep, train, test, fitted, comparison
 
 
-def churn_model_training(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Train, compare on the hold-out part, and publish models, preparation and report."""
-    root = out_root or output_root(spark, data_dir)
+def _train_and_publish(spark: SparkSession, features: DataFrame, root: str, name: str) -> DataFrame:
+    """Train, compare on the hold-out part, and publish models, preparation and report under ``name``."""
     run_id = new_run_id()
-    prep, train, test, fitted, comparison = train_churn_models(spark, _features(spark, data_dir))
+    prep, train, test, fitted, comparison = train_churn_models(spark, features)
     # Three rows of metrics: keep them as a fixed frame so publishing does not retrain.
     report = spark.createDataFrame(comparison.collect(), comparison.schema)
-    base = f"{root}/churn_models/run={run_id}"
-    for name, model in fitted.items():
-        model.save(f"{base}/{MODEL_FOLDERS[name]}")
+    base = version_path(root, name, run_id)
+    for kind, model in fitted.items():
+        model.save(f"{base}/{MODEL_FOLDERS[kind]}")
     prep.to_frame(spark).write.parquet(f"{base}/preparation")
     report.coalesce(1).write.option("header", True).csv(f"{base}/model_comparison")
     mark_complete(spark, base)
@@ -120,6 +119,24 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_root: str | Non
     return report
 
 
+def churn_model_training(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Train the churn classifiers on all customers and publish them; returns their hold-out quality."""
+    return _train_and_publish(spark, _features(spark, data_dir), out_root or output_root(spark, data_dir), "churn_models")
+
+
+def churn_model_training_at_cutoff(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Train the churn classifiers on behaviour before a cut-off and what customers did in the 90 days after.
+
+    Recency can't give the label away here, so the hold-out quality is what a
+    forecast can expect. Models, preparation and report are published.
+    """
+    examples = materialize(churn.examples_before_latest(read_table(spark, data_dir, "retail_lines")))
+    report = _train_and_publish(spark, examples, out_root or output_root(spark, data_dir), "churn_models_at_cutoff")
+    counts = examples.agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("is_churned") == 1).alias("churned"))
+    return (report.crossJoin(F.broadcast(counts)).select("model", "customers", "churned", "accuracy", "roc_auc", "f1")
+            .orderBy(F.col("roc_auc").desc(), "model"))
+
+
 def _load_or_train(spark: SparkSession, data_dir: str, out_root: str | None, name: str | None = None):
     """(model name, model, preparation) of the best published model; trains and publishes when there is none."""
     root = out_root or output_root(spark, data_dir)
@@ -141,19 +158,27 @@ def feature_importance(spark: SparkSession, data_dir: str, out_root: str | None
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 
 
-def churn_risk_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Score every customer with the chosen model and publish the risk list,
-    the high-risk list and the integrated customer view as CSV."""
-    root = out_root or output_root(spark, data_dir)
-    run_id = new_run_id()
+def churn_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> dict[str, DataFrame]:
+    """Churn report tables by name, scored with the best published model."""
     features = materialize(_features(spark, data_dir))
     _, model, prep = _load_or_train(spark, data_dir, out_root)
-    bands = churn_model.risk_scores(model, features, prep)
-    published = publish_parquet(bands, root, "churn_risk_scores", run_id)
-    bands = spark.read.parquet(published)
-    publish_csv(bands.orderBy(F.col("churn_probability").desc(), "customer_id"), root, "churn_risk_list", run_id)
+    bands = materialize(churn_model.risk_scores(model, features, prep))
     profiles = churn.risk_profiles(bands, features)
-    publish_csv(churn.high_risk_customers(profiles), root, "high_risk_customers", run_id)
-    publish_csv(churn.integrated_customer_view(profiles, _report(spark, data_dir)), root,
-                "integrated_customer_view", run_id)
-    return bands.orderBy(F.col("churn_probability").desc(), F.col("customer_id").asc())
+    version = current_version(spark, out_root or output_root(spark, data_dir), "churn_models")
+    return {
+        "churn_risk_list": bands.orderBy(F.col("churn_probability").desc(), "customer_id"),
+        "high_risk_customers": churn.high_risk_customers(profiles),
+        "integrated_customer_view": churn.integrated_customer_view(profiles, _report(spark, data_dir)),
+        "model_comparison": spark.read.option("header", True).csv(f"{version}/model_comparison"),
+    }
+
+
+def churn_risk_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Score every customer with the chosen model and publish the risk list,
+    the high-risk list and the integrated customer view as CSV."""
+    root, run_id = out_root or output_root(spark, data_dir), new_run_id()
+    reports = churn_reports(spark, data_dir, out_root)
+    publish_parquet(reports["churn_risk_list"], root, "churn_risk_scores", run_id)
+    for name in ("churn_risk_list", "high_risk_customers", "integrated_customer_view"):
+        publish_csv(reports[name], root, name, run_id)
+    return reports["churn_risk_list"]

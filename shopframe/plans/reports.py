@@ -15,6 +15,7 @@ from shopframe.operators import clv, customers, dashboard, measures, rfm
 from shopframe.functions.ranking import materialize
 from shopframe.operators.cleaning import clean_order_lines, enrich_order_lines
 from shopframe.plans.dashboards import house_month, house_slice, plant
+from shopframe.plans.models import churn_reports
 from shopframe.plans.orders import raw_orders
 from shopframe.plans.retail import fact
 from shopframe.session import new_run_id, output_root
@@ -116,6 +117,7 @@ def report_export(spark: SparkSession, data_dir: str, out_root: str | None = Non
         "customer_value": value,
         "high_value_customers": clv.high_value_customers(value),
         "at_risk_high_value_customers": clv.at_risk_high_value(value),
+        **churn_reports(spark, data_dir, out_root),
     }
     rows = []
     for name, df in reports.items():

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
-    """Read header CSV files with ``schema``; quoted fields may hold commas and quotes."""
+    """Read header CSV files with ``schema``; quoted fields may hold commas, quotes and line breaks."""
     return (spark.read.schema(schema).option("header", True).option("encoding", encoding)
-            .option("escape", '"').option("multiLine", False).csv(path))
+            .option("escape", '"').option("multiLine", True).csv(path))
 
 
 def _header_lines(spark: SparkSession, folder: str, pattern: str, encoding: str) -> DataFrame:
