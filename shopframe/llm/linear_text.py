@@ -42,12 +42,13 @@ def _pairs(tokens: Column) -> Column:
 
 
 def train_text_model(labelled: DataFrame, label: str, text: str = "text", pairs: bool = False, token: str = WORDS_AND_SIGNS, vocabulary: int = 20_000,
-                     least_texts: float = 2.0, penalty: float = 1e-3, max_rows: int = 20_000) -> LinearTextModel:
+                     least_texts: float = 2.0, penalty: float = 1e-3, max_rows: int = 6_000) -> LinearTextModel:
     """Fit a multinomial model on which n-grams a text has.
 
     Rows without a label are ignored. Beyond ``max_rows`` labelled rows, an
     evenly hashed sample of about that many is used. An L1 penalty leaves few
-    n-grams with a weight.
+    n-grams with a weight. The sample is small, so it is kept in few partitions:
+    every step of the solver is then one stage of short tasks.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     share = min(1.0, max_rows / max(1, rows.count()))
@@ -59,9 +60,9 @@ def train_text_model(labelled: DataFrame, label: str, text: str = "text", pairs:
     if pairs:
         grams = F.concat(grams, _pairs(grams))
     index = F.array_position(F.lit(classes), F.col("label")) - 1
-    prepared = sample.select(index.cast("double").alias("class"), grams.alias("grams")).repartition(8).cache()
+    prepared = sample.select(index.cast("double").alias("class"), grams.alias("grams")).repartition(4).cache()
     counted = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=vocabulary, minDF=least_texts, binary=True).fit(prepared)
-    fitted = LogisticRegression(labelCol="class", family="multinomial", regParam=penalty, elasticNetParam=1.0, maxIter=60,
+    fitted = LogisticRegression(labelCol="class", family="multinomial", regParam=penalty, elasticNetParam=1.0, maxIter=60, tol=1e-4,
                                 standardization=False).fit(counted.transform(prepared))
     prepared.unpersist()
     table = fitted.coefficientMatrix.toArray().T
