@@ -63,14 +63,21 @@ def customer_dim(fact: DataFrame) -> DataFrame:
         safe_div(F.sum("revenue"), F.sum("lines")).alias("avg_order_value"))
 
 
+def _product_invoices(fact: DataFrame, *more: str) -> DataFrame:
+    """Sums per product, invoice, description and ``more``, so that finding a first description sorts no lines."""
+    return fact.groupBy("stock_code", "invoice_no", "invoice_date", "description", *more).agg(
+        F.sum("unit_price").alias("prices"), F.count("unit_price").alias("priced"),
+        F.sum("quantity").alias("quantity"), F.count("quantity").alias("counted"), F.sum("total_price").alias("revenue"))
+
+
 def product_dim(fact: DataFrame) -> DataFrame:
     """Products dimension: description of the earliest line, unweighted mean
     price, quantity, revenue and distinct invoices per stock code."""
-    return fact.groupBy("stock_code").agg(
+    return _product_invoices(fact).groupBy("stock_code").agg(
         first_by_order("description", "invoice_date", "invoice_no", "description").alias("description"),
-        F.avg("unit_price").alias("avg_unit_price"),
+        safe_div(F.sum("prices"), F.sum("priced")).alias("avg_unit_price"),
         F.sum("quantity").cast("long").alias("total_quantity_sold"),
-        F.sum("total_price").cast("double").alias("total_revenue"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
         F.count_distinct("invoice_no").cast("long").alias("num_transactions"))
 
 
@@ -174,14 +181,14 @@ def product_details(fact: DataFrame, stock_code: str) -> DataFrame:
 def product_figures(lines: DataFrame) -> DataFrame:
     """Description, orders, customers, quantity, revenue, mean price and line
     quantity, first and last sale per stock code of ``lines``."""
-    return lines.groupBy("stock_code").agg(
+    return _product_invoices(lines, "customer_id").groupBy("stock_code").agg(
         first_by_order("description", "invoice_date", "invoice_no", "description").alias("description"),
         F.count_distinct("invoice_no").cast("long").alias("num_orders"),
         F.count_distinct("customer_id").cast("long").alias("num_customers"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.sum("total_price").cast("double").alias("total_revenue"),
-        F.avg("unit_price").alias("avg_price"),
-        F.avg("quantity").alias("avg_quantity"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+        safe_div(F.sum("prices"), F.sum("priced")).alias("avg_price"),
+        safe_div(F.sum("quantity"), F.sum("counted")).alias("avg_quantity"),
         F.min("invoice_date").alias("first_sale"),
         F.max("invoice_date").alias("last_sale"))
 
