@@ -8,7 +8,7 @@ from shopframe.llm import jobs
 from shopframe.llm.decontamination import drop_contaminated
 from shopframe.llm.language import UNDETERMINED, identify_language, train_language_model
 from shopframe.llm.linear_text import train_text_model
-from shopframe.llm.mixing import apply_rates, labelled_domains, mixture_rates
+from shopframe.llm.mixing import apply_rates, labelled_domains, thinning_rates
 from shopframe.llm.simhash import drop_near_duplicates
 from shopframe.llm.storage import scratch_path
 from shopframe.llm.token_files import read_token_files, write_token_files
@@ -31,9 +31,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out noisy and toxic documents to their target shares; clean ones stay."""
+    """Thin out noisy and toxic documents where they exceed their target shares; clean ones stay."""
     model = train_text_model(labelled_domains(docs, jobs.read_corpus(spark, sf_dir, "labels")), "domain")
-    return apply_rates(docs, mixture_rates(docs, model, jobs.DOMAIN_TARGETS))
+    return apply_rates(docs, thinning_rates(docs, model, "clean", jobs.DOMAIN_TARGETS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,18 +57,57 @@ def mixture_rates(docs: DataFrame, model: LinearTextModel, targets: dict[str, fl
     return rows.select("doc_id", "tokens", "domain_shares", F.when(F.col("tokens") > 0, rate).otherwise(1.0).alias("rate"))
 
 
+def thinning_rates(docs: DataFrame, model: LinearTextModel, whole: str, targets: dict[str, float], rounds: int = 50) -> DataFrame:
+    """Fit a rate of at most 1 per document so that no domain but ``whole`` has more than its share of tokens.
+
+    A text whose likeliest domain is ``whole`` counts as wholly of it and keeps rate
+    1, however little there is of the other domains. Their ``targets`` are upper
+    limits: a domain below its own stays as it is. Others lose tokens step by step, most from the
+    texts that are surest of the domain. Without any text of ``whole`` there is
+    nothing to measure shares by, and every rate is 1.
+
+    Returns ``doc_id``, ``text_hash`` and ``rate``, one row per distinct pair of id and text.
+    """
+    scored = score_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row")),
+                         model, ["row", "doc_id", "text_hash"])
+    limited = [k for k, c in enumerate(model.classes) if c != whole]
+    scored = scored.select("doc_id", "text_hash", "tokens", posteriors("logits").alias("shares"))
+    sure = F.col("shares")[model.classes.index(whole)] >= F.array_max("shares") if whole in model.classes else F.lit(False)
+    rows = cut_lineage(scored.select("doc_id", "text_hash", "tokens", sure.alias("sure"),
+                                     *[F.when(sure, 0.0).otherwise(F.col("shares")[k]).alias(f"p{k}") for k in limited]))
+    total = sum(targets.get(c, 0.0) for c in model.classes)
+    most = np.array([targets.get(model.classes[k], 0.0) / total if total else 0.0 for k in limited])
+    cuts = np.zeros(len(limited))
+    rate = F.lit(1.0)
+    if limited and not rows.where("sure and tokens > 0").isEmpty():
+        others = sum((F.col(f"p{k}") for k in limited), F.lit(0.0))
+        for _ in range(rounds):
+            # What a cut can still lower: only texts that are not gone yet.
+            left = [F.sum(F.when(rate > 0, F.col("tokens") * F.col(f"p{k}") * others)) for k in limited]
+            sums = rows.agg(F.sum(F.col("tokens") * rate), *[F.sum(F.col("tokens") * F.col(f"p{k}") * rate) for k in limited], *left).first()
+            now, reach = (np.array([x or 0.0 for x in part]) for part in (sums[1:len(limited) + 1], sums[len(limited) + 1:]))
+            gap = np.maximum(0.0, now - most * sums[0])
+            if gap.max() <= 1e-4 * sums[0]:
+                break
+            cuts += np.divide(gap, reach, out=np.zeros(len(limited)), where=reach > 0)
+            rate = F.greatest(F.lit(0.0), 1.0 - sum(F.col(f"p{k}") * float(c) for k, c in zip(limited, cuts)))
+    return rows.groupBy("doc_id", "text_hash").agg(F.max(F.when(F.col("tokens") > 0, rate).otherwise(1.0)).alias("rate"))
+
+
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Keep or repeat each document by its rate; all columns stay as they are.
 
     A document appears as often as its rate's whole part, and once more with the
     probability of the rest, decided by a hash of its id so that reruns agree.
+    If ``rates`` has a ``text_hash``, different texts with one id, or without any, have rates of their own.
     """
-    chance = F.pmod(F.xxhash64(F.lit("mixture"), F.col("doc_id")), F.lit(1 << 30)) / float(1 << 30)
+    keys = {"doc_id": docs["doc_id"]} | ({"text_hash": F.xxhash64(docs["text"])} if "text_hash" in rates.columns else {})
+    chance = F.pmod(F.xxhash64(F.lit("mixture"), *map(F.col, keys)), F.lit(1 << 30)) / float(1 << 30)
     # Rates within the fit's tolerance of a whole number are that number.
     exact = F.when(F.abs(F.col("rate") - F.round("rate")) < 0.02, F.round("rate")).otherwise(F.col("rate"))
-    copies = (rates.groupBy("doc_id").agg(F.avg("rate").alias("rate"))
-              .select(F.col("doc_id").alias("rated_id"), F.floor(exact + chance).cast("int").alias("copies")).where("copies > 0"))
-    found = docs.join(copies, docs["doc_id"].eqNullSafe(copies["rated_id"]))
+    copies = (rates.groupBy(*keys).agg(F.avg("rate").alias("rate"))
+              .select(*[F.col(k).alias(f"rated_{k}") for k in keys], F.floor(exact + chance).cast("int").alias("copies")).where("copies > 0"))
+    found = docs.join(copies, reduce(and_, [own.eqNullSafe(copies[f"rated_{k}"]) for k, own in keys.items()]))
     return found.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs["*"])
 
 

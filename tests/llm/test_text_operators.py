@@ -16,7 +16,7 @@ from shopframe.llm.decontamination import drop_contaminated, find_benchmark_pass
 from shopframe.llm.language import identify_language, train_language_model
 from shopframe.llm.licences import scan_licences, train_licence_model
 from shopframe.llm.linear_text import train_text_model
-from shopframe.llm.mixing import apply_rates, mixture_rates
+from shopframe.llm.mixing import apply_rates, mixture_rates, thinning_rates
 
 DOC = "doc_id long, text string, lang string"
 
@@ -101,6 +101,17 @@ def test_mixture_meets_its_targets(spark):
     assert mixture_rates(odd.limit(0), model, {"fruit": 1.0}).count() == 0
 
 
+@pytest.mark.parametrize(("noisy", "left"), [(4, (4, 4)), (200, (20, 60))])
+def test_thinning_keeps_all_of_the_whole_domain(spark, noisy, left):
+    rows = [(i if i % 3 else None, f"{'iron steel' if i < noisy else 'apple pear'} common {i}", "noisy" if i < noisy else "clean") for i in range(noisy + 396)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = train_text_model(docs, "domain")
+    kept = apply_rates(docs, thinning_rates(docs, model, "clean", {"clean": 0.9, "noisy": 0.1}))
+    assert kept.columns == docs.columns and kept.where("domain = 'clean'").count() == 396
+    assert left[0] <= kept.where("domain = 'noisy'").count() <= left[1]
+    assert thinning_rates(docs, model, "absent", {"noisy": 0.1}).where("rate <> 1").count() == 0
+
+
 def test_benchmark_passages_with_changed_words(spark):
     item = " ".join(f"word{i}" for i in range(30))
     changed = item.upper().replace("WORD7 ", "other ").replace("WORD20", "else!")
