@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.components import connected_components
-from shopframe.llm.storage import cut_lineage
+from shopframe.llm.storage import cut_lineage, materialise
 
 #: For each byte value, its bits from the highest to the lowest.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -137,16 +137,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """Keep one row of each near-duplicate group: one with the smallest ``doc_id``, or without any if none has one.
 
-    All columns are returned unchanged. Rows that repeat a kept ``doc_id`` are
-    one document and are kept once; of a group without any id one row stays.
+    All columns are returned unchanged. The documents are stored once with a number per
+    row that names the kept ones, so different texts that share an id, or have none, all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = cut_lineage(groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("copies")))
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("copies").alias("kept_copies"))
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]))
-    once = found.where("kept_copies = 1").select(docs["*"])
-    if kept.where("kept_copies > 1").isEmpty():
-        return once
-    return once.unionByName(found.where("kept_copies > 1").select(docs["*"]).dropDuplicates(["doc_id"]))
+    stored = materialise(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "near-duplicates")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = near_duplicate_groups(stored.select(key.alias("key"), F.col("doc.text").alias("text")), shingle_words, max_distance, key="key")
+    kept = groups.where("key = component_id").select(F.col("key.row").alias("row"))
+    return stored.join(kept, "row", "left_semi").select("doc.*")

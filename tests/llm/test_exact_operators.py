@@ -67,6 +67,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 7]
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    rows = [(None, "a b c d e f"), (None, "quite another text than that"), (None, "a b c d e f"), (5, "one more text of its own kind"), (5, "nothing like the others at all")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOC)).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
