@@ -1,4 +1,4 @@
-"""Licence notices in documents: a trained paragraph classifier, confirmed against templates."""
+"""Licence notices in documents: a trained classifier, confirmed against templates."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm.linear_text import WORDS, LinearTextModel, posteriors, score_texts, train_text_model
+from shopframe.llm.linear_text import WORDS, LinearTextModel, score_texts, train_text_model
 from shopframe.llm.storage import cut_lineage
 
 #: Customary notices of each licence family.
@@ -54,6 +54,48 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, notice string").withColumn("words", _words("notice"))
 
 
+def _placed_words(text: str) -> Column:
+    """Words of a whole text in order, each with the number of its line."""
+    def of_line(line: Column, number: Column) -> Column:
+        words = F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+        return F.transform(words, lambda w: F.struct(w.alias("word"), number.alias("line")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), of_line))
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    """One row per place ``at`` in the array ``words``, with the hash ``run`` of the three words from there."""
+    places = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3))
+    # An outer explode, since Spark puts a filter before a plain one that would split every text twice.
+    placed = rows.withColumn("at", F.explode_outer(places))
+    return placed.withColumn("run", F.xxhash64(*[F.get("words", F.col("at") + i)["word"] for i in range(3)])).where("at is not null")
+
+
+def notice_passages(docs: DataFrame, least_overlap: float) -> DataFrame:
+    """Passages of whole texts that hold ``least_overlap`` of the three-word runs of a customary notice.
+
+    Line breaks do not matter. Runs count together within overlapping windows of three
+    times the notice's length, so a few inserted words do not hide it. Returns ``doc_id``,
+    ``family``, ``overlap``, ``paragraph`` (the line where it begins, from 0) and ``passage``, the
+    words in the notice's place.
+    """
+    notices = _runs(_templates(docs.sparkSession).select("family", "notice", _placed_words("notice").alias("words")))
+    notices = notices.select("run", "family", "notice", F.size("words").alias("length"), F.col("at").alias("notice_at"))
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _placed_words("text").alias("words"))
+    start = F.greatest(F.lit(0), F.col("at") - F.col("notice_at"))
+    around = F.slice("words", start + 1, (F.col("length") * 9 / 8).cast("int"))
+    window = F.floor(F.col("at") / (F.col("length") * 1.5))
+    notice = ["row", "doc_id", "family", "notice", "length", "window"]
+    hits = (_runs(texts).join(F.broadcast(notices), "run")
+            .select("row", "doc_id", "family", "notice", "length", "notice_at", start.alias("start"), F.get("words", start)["line"].alias("paragraph"),
+                    F.array_join(F.transform(around, lambda w: w["word"]), " ").alias("passage"), F.explode(F.array(window, window - 1)).alias("window")))
+    aligned = hits.groupBy(*notice, "start", "paragraph", "passage").agg(F.collect_set("notice_at").alias("runs"))
+    best = F.max(F.struct(F.size("runs"), -F.col("start"), "paragraph", "passage")).alias("best")
+    fitting = aligned.groupBy(*notice).agg(F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"), best)
+    return (fitting.select("doc_id", "family", (F.col("runs") / (F.col("length") - 2)).alias("overlap"), "best.paragraph", "best.passage")
+            .where(F.col("overlap") >= least_overlap))
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """Non-blank lines of whole texts: ``doc_id``, ``paragraph`` (place in the text) and ``text``."""
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "text"))
@@ -72,6 +114,11 @@ class LicenceModel:
         known = F.array(*[F.col(logits)[k] for k in range(len(self.families.classes)) if k != unknown])
         return F.array_max(known) - F.col(logits)[unknown]
 
+    def family(self, logits: str) -> Column:
+        """The likeliest family, the unknown class aside."""
+        known = [F.struct(F.col(logits)[k].alias("logit"), F.lit(c).alias("family")) for k, c in enumerate(self.families.classes) if c != UNKNOWN]
+        return F.array_max(F.array(*known))["family"]
+
     def notice_probability(self, logits: str) -> Column:
         return 1 / (1 + F.exp(-(self.notice_margin(logits) * self.slope + self.offset)))
 
@@ -115,23 +162,16 @@ def train_licence_model(docs: DataFrame, background: int = 20_000) -> LicenceMod
 def scan_licences(docs: DataFrame, model: LicenceModel, least_probability: float = 0.5, least_overlap: float = 0.6) -> DataFrame:
     """Licence notices in whole texts, one row per document and family.
 
-    Every paragraph is classified. A predicted notice is confirmed if it holds
-    ``least_overlap`` of the three-word runs of some notice; the template that fits best
-    names the family. Returns ``doc_id``, ``licence``, ``probability``, ``overlap`` and
-    the first ``paragraph`` (from 0). Texts without a notice, null and empty texts
-    included, give no row; rows that repeat an id are read as one document.
+    The classifier tells whether a passage is a notice and of which family. It is
+    confirmed if the passage holds ``least_overlap`` of the three-word runs of a notice of
+    that same family. Only such passages can be confirmed, so only they are classified.
+    Returns ``doc_id``, ``licence``, ``probability``, ``overlap`` and the first ``paragraph``
+    (line, from 0). Texts without a notice, null and empty texts included, give no row;
+    rows that repeat an id are read as one document.
     """
-    lines = paragraphs(docs.select("doc_id", "text"))
-    scored = score_texts(lines, model.families, ["doc_id", "paragraph"])
-    probable = cut_lineage(scored.withColumn("probability", model.notice_probability("logits")).where(F.col("probability") >= least_probability)
-                           .select("doc_id", "paragraph", "probability", posteriors("logits").alias("families")))
-    templates = _templates(docs.sparkSession).select("family", "notice", _shingles("words").alias("runs"))
-    runs = templates.select("family", "notice", F.size("runs").alias("all_runs"), F.explode("runs").alias("run"))
-    words = lines.select("doc_id", "paragraph", _words("text").alias("words"))
-    shared = (words.select("doc_id", "paragraph", F.explode_outer(_shingles("words")).alias("run")).join(F.broadcast(runs), "run")
-              .groupBy("doc_id", "paragraph", "family", "notice", "all_runs").agg(F.count_distinct("run").alias("runs")))
-    fitting = (shared.withColumn("overlap", F.col("runs") / F.col("all_runs")).where(F.col("overlap") >= least_overlap)
-               .groupBy("doc_id", "paragraph").agg(F.max(F.struct("overlap", "runs", "family")).alias("best")))
-    confirmed = probable.join(fitting, (probable["doc_id"].eqNullSafe(fitting["doc_id"])) & (probable["paragraph"] == fitting["paragraph"]))
-    return (confirmed.groupBy(probable["doc_id"], F.col("best.family").alias("licence"))
-            .agg(F.max("probability").alias("probability"), F.max("best.overlap").alias("overlap"), F.min(probable["paragraph"]).alias("paragraph")))
+    passages = cut_lineage(notice_passages(docs, least_overlap)).withColumn("row", F.monotonically_increasing_id())
+    scored = score_texts(passages, model.families, ["row", "doc_id", "family", "overlap", "paragraph"], "passage")
+    confirmed = (scored.withColumn("probability", model.notice_probability("logits"))
+                 .where((F.col("probability") >= least_probability) & (F.col("family") == model.family("logits"))))
+    return (confirmed.groupBy("doc_id", F.col("family").alias("licence"))
+            .agg(F.max("probability").alias("probability"), F.max("overlap").alias("overlap"), F.min("paragraph").alias("paragraph")))

@@ -77,8 +77,13 @@ def test_likelihood_beats_word_counts_and_known_words_are_exact(spark, docs):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_licence_notices_are_found_and_other_texts_left_alone(spark, docs):
-    model = train_licence_model(docs)
+@pytest.fixture(scope="module")
+def licence_model(docs):
+    return train_licence_model(docs)
+
+
+def test_licence_notices_are_found_and_other_texts_left_alone(spark, licence_model):
+    model = licence_model
     rows = [(1, "Some text here.\nReleased under the MIT License.\nMore text."), (2, "Licensed under the Apache License, Version 2.0."), (3, None),
             (4, ""), (5, "the and of it was in"), (6, "All rights reserved."), (7, "x " * 100_000 + "\nLicensed under CC BY-NC 4.0."), (2, "y")]
     found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
@@ -101,6 +106,15 @@ def test_mixture_meets_its_targets(spark):
     assert mixture_rates(odd.limit(0), model, {"fruit": 1.0}).count() == 0
 
 
+def test_wrapped_licence_notices_are_found(spark, licence_model):
+    header = ("First line.\n# This {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as\n"
+              "# published by the Free Software Foundation, either version 3 of the\n# License, or (at your option) any later version.\nLast line.")
+    rows = [("gpl", header.format("program", "")), ("agpl", header.format("program", "Affero ")), ("lgpl", header.format("library", "Lesser ")),
+            ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:")]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licence_model).collect()
+    assert sorted((r.doc_id, r.licence, r.paragraph) for r in found) == [("agpl", "agpl", 1), ("bsd", "bsd", 0), ("gpl", "gpl", 1), ("lgpl", "lgpl", 1)]
+
+
 @pytest.mark.parametrize(("noisy", "left"), [(4, (4, 4)), (200, (20, 60))])
 def test_thinning_keeps_all_of_the_whole_domain(spark, noisy, left):
     rows = [(i if i % 3 else None, f"{'iron steel' if i < noisy else 'apple pear'} common {i}", "noisy" if i < noisy else "clean") for i in range(noisy + 396)]
