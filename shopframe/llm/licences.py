@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -31,11 +33,27 @@ NOTICES = {
              "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     "mit": ["Released under the MIT License.", "Licensed under the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0.",
+            "under the terms of the Mozilla Public License, v. 2.0"],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part of this publication may be reproduced without permission."],
     "public-domain": ["This work is dedicated to the public domain.", "This is free and unencumbered software released into the public domain.",
                       "To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal."],
 }
+#: Words that name each family, or open a text that only it has; notices of different families may share all others.
+NAMES = {
+    "agpl": "affero|agpl",
+    "apache": "apache",
+    "bsd": "bsd|redistribution and use in source and binary forms",
+    "cc-by": "(cc by|creative commons attribution)(?! (nc|nd|sa|non|noncommercial|no|noderivatives|noderivs|share|sharealike)\\b)",
+    "cc-by-nc": "cc by nc|attribution non ?commercial",
+    "cc-by-sa": "cc by sa|attribution share ?alike",
+    "gpl": "gnu general public|gpl",
+    "lgpl": "(lesser|library) general public|lgpl",
+    "mit": "mit|permission is hereby granted free of charge",
+    "mpl": "mozilla|mpl",
+    "proprietary": "rights reserved|reproduced without permission",
+    "public-domain": "public domain|cc0",
+}
 UNKNOWN = "unknown"
 
 
@@ -164,12 +182,13 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least_probability: float
 
     The classifier tells whether a passage is a notice and of which family. It is
     confirmed if the passage holds ``least_overlap`` of the three-word runs of a notice of
-    that same family. Only such passages can be confirmed, so only they are classified.
+    that same family and the words that name it. Only such passages can be confirmed, so only they are classified.
     Returns ``doc_id``, ``licence``, ``probability``, ``overlap`` and the first ``paragraph``
     (line, from 0). Texts without a notice, null and empty texts included, give no row;
     rows that repeat an id are read as one document.
     """
-    passages = cut_lineage(notice_passages(docs, least_overlap)).withColumn("row", F.monotonically_increasing_id())
+    named = reduce(or_, [(F.col("family") == family) & F.col("passage").rlike(rf"\b({name})\b") for family, name in NAMES.items()])
+    passages = cut_lineage(notice_passages(docs, least_overlap).where(named)).withColumn("row", F.monotonically_increasing_id())
     scored = score_texts(passages, model.families, ["row", "doc_id", "family", "overlap", "paragraph"], "passage")
     confirmed = (scored.withColumn("probability", model.notice_probability("logits"))
                  .where((F.col("probability") >= least_probability) & (F.col("family") == model.family("logits"))))

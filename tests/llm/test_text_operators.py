@@ -115,6 +115,14 @@ def test_wrapped_licence_notices_are_found(spark, licence_model):
     assert sorted((r.doc_id, r.licence, r.paragraph) for r in found) == [("agpl", "agpl", 1), ("bsd", "bsd", 0), ("gpl", "gpl", 1), ("lgpl", "lgpl", 1)]
 
 
+def test_licence_family_needs_its_name_and_one_line_may_have_several(spark, licence_model):
+    terms = "This program is free software; you can redistribute it and/or modify it under the terms of the "
+    rows = [("mpl", terms + "Mozilla Public License, v. 2.0."), ("other", terms + "CeCILL license."), ("gpl", terms + "GNU General Public License."),
+            ("two", "Licensed under the Apache License, Version 2.0. Released under the MIT License.")]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licence_model).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [("gpl", "gpl"), ("mpl", "mpl"), ("two", "apache"), ("two", "mit")]
+
+
 @pytest.mark.parametrize(("noisy", "left"), [(4, (4, 4)), (200, (20, 60))])
 def test_thinning_keeps_all_of_the_whole_domain(spark, noisy, left):
     rows = [(i if i % 3 else None, f"{'iron steel' if i < noisy else 'apple pear'} common {i}", "noisy" if i < noisy else "clean") for i in range(noisy + 396)]
