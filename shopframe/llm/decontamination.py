@@ -28,7 +28,31 @@ def _seeds(words: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return placed.withColumn("seed", F.explode_outer(F.array(*hashes))).where("at is not null")
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, enough_words: int = 50,
+def _short_items(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
+    """Items of fewer than ``span`` words that texts contain word for word; both have an array ``words``."""
+    short = items.where(F.size("words").between(1, span - 1)).select("item_id", F.size("words").alias("item_words"), F.xxhash64("words").alias("run"))
+    lengths = sorted(r[0] for r in short.select("item_words").distinct().collect())
+    if not lengths:  # no need to read the texts again
+        return short.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "item_id", F.col("item_words").alias("matched_words"), "item_words").limit(0)
+    placed = docs.withColumn("at", F.explode_outer(F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))))
+    runs = [F.when(F.col("at") + n <= F.size("words"), F.xxhash64(F.slice("words", F.col("at") + 1, n))) for n in lengths]
+    placed = placed.withColumn("run", F.explode_outer(F.array(*runs))).where("at is not null")
+    found = placed.join(F.broadcast(short) if short.count() <= _BROADCAST_SEEDS else short, "run")
+    return found.select("doc_id", "item_id", F.col("item_words").alias("matched_words"), "item_words").distinct()
+
+
+def _longest_run(places: str) -> Column:
+    """Most neighbouring places in an array of distinct ones."""
+    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+
+    def step(state: Column, place: Column) -> Column:
+        run = F.when(place == state["last"] + 1, state["run"] + 1).otherwise(1)
+        return F.struct(place.alias("last"), run.alias("run"), F.greatest(state["longest"], run).alias("longest"))
+
+    return F.aggregate(F.sort_array(places), start, step)["longest"]
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, enough_words: int = 50, long_run: int = 20,
                             window: int = 32, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """Benchmark items that whole training texts contain, substituted words allowed.
 
@@ -37,15 +61,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share:
     punctuation. Where a seed of both agrees, the ``window`` words around it are
     compared in place. An item counts as contained if the words found, over
     all seeds, are ``least_share`` of it, or of ``enough_words`` if it is longer.
-    So substitutions, and a few inserted or missing words, do not hide it.
+    So substitutions, and a few inserted or missing words, do not hide it. ``long_run``
+    neighbouring words of an item are enough too, however long it is. An item shorter
+    than a mask (9 words) counts if a text has all its words in a row.
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``matched_words``
-    and ``item_words``. Null and empty texts contain nothing, an item shorter than
-    a mask (9 words) is never found, and rows that repeat an id count as one.
+    and ``item_words``. Null and empty texts contain nothing, items without words
+    are never found, and rows that repeat an id count as one.
     """
     items = benchmark.select("item_id", _word_hashes("text").alias("words"))
     sought = _seeds(items, masks).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
-    seeds = _seeds(docs.select("doc_id", _word_hashes("text").alias("words")), masks)
+    texts = docs.select("doc_id", _word_hashes("text").alias("words"))
+    seeds = _seeds(texts, masks)
     hits = seeds.join(F.broadcast(sought) if sought.count() <= _BROADCAST_SEEDS else sought, "seed")
     first = F.greatest(F.lit(0), F.col("item_at") - (window - len(masks[0])) // 2)
     around = F.sequence(first, F.least(F.size("item"), first + window) - 1)
@@ -54,8 +81,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share:
     found = hits.select("doc_id", "item_id", F.size("item").alias("item_words"), same.alias("same")).distinct()
     # Outer again: a filter before the explode would join Spark's condition and slow every seed.
     matched = (found.withColumn("place", F.explode_outer("same")).where("place is not null").select("doc_id", "item_id", "item_words", "place").distinct()
-               .groupBy("doc_id", "item_id", "item_words").agg(F.count("*").alias("matched_words")))
-    return (matched.where(F.col("matched_words") >= least_share * F.least(F.col("item_words"), F.lit(enough_words)))
+               .groupBy("doc_id", "item_id", "item_words").agg(F.count("*").alias("matched_words"), F.collect_list("place").alias("places")))
+    enough = F.col("matched_words") >= least_share * F.least(F.col("item_words"), F.lit(enough_words))
+    return (matched.where(enough | (_longest_run("places") >= long_run)).drop("places")
+            .unionByName(_short_items(texts, items, len(masks[0])))
             .groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")))
 
 

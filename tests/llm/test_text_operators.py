@@ -143,3 +143,12 @@ def test_benchmark_passages_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, benchmark).collect()} == {(1, 9), (2, 9), (6, 9)}
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, None}
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_and_long_copied_parts(spark):
+    long = [f"word{i}" for i in range(59)]
+    rows = [(1, "So: what is the capital of France? Paris"), (2, "what is the capital city of France"), (3, " ".join(long[5:44])), (4, " ".join(long[:15])), (5, None), (6, "why")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "What is the capital of France?"), (8, " ".join(long)), (9, "Why?"), (10, "")], "item_id long, text string")
+    found = find_benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found} == {(1, 7, 6, 6), (3, 8, 39, 59), (6, 9, 1, 1)}
