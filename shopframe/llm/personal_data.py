@@ -22,15 +22,17 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Further candidates: quoted credentials, national phone, identity and bank account numbers, and titled names.
-_FURTHER = (r"(?<=[=:]\x20?[\"'])[^\"'\s]{16,256}(?=[\"'])"
+#: Given names that speak for a person's name, and propose one before a capitalised word.
+_GIVEN_NAMES = ("Anna|Anne|Antonio|Carlos|Carmen|Charles|Claire|Daniel|David|Elena|Elizabeth|Emma|Hans|James|Jean|Jennifer|John|José|Juan|Julia|"
+                "Karl|Laura|Linda|Louis|Lucas|Luis|Maria|Marie|Mary|Michael|Patricia|Paul|Peter|Pierre|Robert|Sarah|Sophie|Susan|Thomas|William")
+_NAMED = rf"(?=[A-Z])(?<!\p{{L}})(?:{_GIVEN_NAMES})\x20\p{{Lu}}[\p{{L}}'’-]*\p{{L}}"
+#: Further candidates: quoted credentials of any length, national phone, identity and bank account numbers, and titled or listed names.
+_FURTHER = (r"(?<=[=:]\x20?[\"'])[^\"'\s]{16,}+(?=[\"'])"
             r"|(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])"
             r"|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
             r"|\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}\b"
-            r"|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.?\x20[A-Z]\p{Ll}+(?:\x20[A-Z]\p{Ll}+)?\b")
-#: Given names that speak for a person's name.
-_GIVEN_NAMES = ("Anna|Anne|Antonio|Carlos|Carmen|Charles|Claire|Daniel|David|Elena|Elizabeth|Emma|Hans|James|Jean|Jennifer|John|José|Juan|Julia|"
-                "Karl|Laura|Linda|Louis|Lucas|Luis|Maria|Marie|Mary|Michael|Patricia|Paul|Peter|Pierre|Robert|Sarah|Sophie|Susan|Thomas|William")
+            r"|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.?\x20[A-Z]\p{Ll}+(?:\x20[A-Z]\p{Ll}+)?\b"
+            rf"|{_NAMED}")
 #: Words before a span that speak for and against personal data.
 _CUES = r"(?i)\b(token|secret|password|passwd|api.?key|credential|ssn|social security|iban|account|phone|tel|call|mobile|contact|telefon|konto|teléfono)\b"
 _OTHER_CUES = r"(?i)\b(isbn|order|invoice|version|page|item|sku|checksum|commit|sha1|sha256|md5|bestellung|facture|factura)\b"
@@ -87,7 +89,7 @@ def strict_spans(text: str) -> dict[str, Column]:
 
 def _kind(found: Column) -> Column:
     return (F.when(found.rlike(r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}$"), "phone").when(found.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "identity")
-            .when(found.rlike("^[A-Z]{2}[0-9]{2}[ A-Z0-9]+$"), "account").when(found.rlike(r"^\p{L}+\.? \p{L}+( \p{L}+)?$"), "person").otherwise("secret"))
+            .when(found.rlike("^[A-Z]{2}[0-9]{2}[ A-Z0-9]+$"), "account").when(found.rlike(r"^\p{L}+\.? [\p{L}'’-]+( \p{L}+)?$"), "person").otherwise("secret"))
 
 
 def _votes(kind: Column, found: Column, before: Column) -> list[Column]:
@@ -96,7 +98,7 @@ def _votes(kind: Column, found: Column, before: Column) -> list[Column]:
              .when(kind == "identity", F.when(found.rlike("^(000|666|9)|-00-|-0000$"), -1).otherwise(1))
              .when(kind == "account", F.when(F.length(F.replace(found, F.lit(" "))).between(15, 34), 1).otherwise(-1))
              .when(kind == "secret", F.when(found.rlike("[0-9]") & found.rlike("[A-Za-z]") & ~found.rlike("^https?:|[/]{2}"), 1).otherwise(-1)).otherwise(0))
-    listed = F.when((kind == "person") & found.rlike(rf"\b({_GIVEN_NAMES})\b"), 1).otherwise(0)
+    listed = F.when((kind == "person") & found.rlike(rf"(?<!\p{{L}})({_GIVEN_NAMES})(?!\p{{L}})"), 1).otherwise(0)
     context = F.when(before.rlike(_CUES), 1).when(before.rlike(_OTHER_CUES), -1).otherwise(0)
     different = F.size(F.array_distinct(F.split(found, "")))
     variety = F.when(kind == "person", 0).when(different >= F.least(F.lit(8), F.length(found) / 2), 1).otherwise(-1)
@@ -158,7 +160,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     strict = strict_spans("text")
     listed = F.concat(*[_ranked(spans, rank, kind) for rank, (kind, spans) in enumerate(strict.items())])
-    further = _spans("text", _FURTHER, F.col("text").rlike("[0-9\"']|\\b(Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\\b"))
+    further = _spans("text", _FURTHER, F.col("text").rlike(rf"[0-9\"']|\b(Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\b|{_NAMED}"))
     found = materialise(rows.select("doc_id", listed.alias("strict"), further.alias("further"))
                         .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     apart = ~F.exists("strict", lambda s: (s["start"] < F.col("one.end")) & (s["end"] > F.col("one.start")))

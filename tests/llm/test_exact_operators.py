@@ -103,6 +103,14 @@ def test_further_personal_data_needs_agreeing_labelers(spark):
     assert found == {1: {"phone", "identity", "secret", "person"}, 2: set()}
 
 
+def test_untitled_names_and_long_credentials_are_candidates(spark):
+    # Names and the credential are made up for the test.
+    secret = "".join(random.Random(3).choices("abcdefghijkABCDEFGHIJK0123456789_", k=700))
+    rows = [(1, "We met Maria Lopez there"), (2, f'token = "{secret}"'), (3, "then José O'Neil came"), (4, "Maria was there")] * 3
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, DOC)).collect()}
+    assert found == {1: [("person", 7, 18)], 2: [("secret", 9, 709)], 3: [("person", 5, 16)], 4: []}
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 3_000])
 def test_packed_ids_come_back(size):
     ids = np.random.default_rng(size).integers(0, 50_000, size).astype(np.uint32)
