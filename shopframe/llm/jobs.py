@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from shopframe.llm.decontamination import find_benchmark_passages
 from shopframe.llm.hidden_markov import score_texts
+from shopframe.llm.importance import resample_to_target
 from shopframe.llm.language import identify_language, train_language_model
 from shopframe.llm.licences import scan_licences, train_licence_model
 from shopframe.llm.linear_text import train_text_model
 from shopframe.llm.metric_tree import build_index, integer_vector, search_index
 from shopframe.llm.mixing import labelled_domains, mixture_rates
 from shopframe.llm.personal_data import personal_data_digests
+from shopframe.llm.secret_scan import find_secrets, secret_digests, train_secret_model
 from shopframe.llm.simhash import near_duplicate_groups
+from shopframe.llm.spelling import spelling_variants
 from shopframe.llm.storage import scratch_path
 from shopframe.llm.token_files import read_token_files, write_token_files
 from shopframe.sources.tables import table_path
@@ -92,3 +95,19 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the tenth that is drawn."""
+    return resample_to_target(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every text."""
+    docs = read_corpus(spark, data_dir)
+    return secret_digests(find_secrets(docs, train_secret_model(docs)))
+
+
+def vocabulary_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the corpus with the frequent word that each is a variant of."""
+    return spelling_variants(read_corpus(spark, data_dir))
