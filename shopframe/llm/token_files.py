@@ -26,12 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopframe.llm.storage import cut_lineage
+
 MAGIC = b"PFOR0001"
 BLOCK = 256
 _HEADER = struct.Struct("<8s5q")
 _LANES = 64
-#: Words whose ids a worker remembers before it starts anew.
-_REMEMBERED = 500_000
+#: Newly met words after which a worker forgets those that it has not met since the last such time.
+_GENERATION = 120_000
 _encoders: dict[str, WordCachedEncoder] = {}
 
 
@@ -48,7 +50,9 @@ class WordCachedEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         parts = [self._ids(x) for x in ("a b\nb' c", "a", "b", "b'", "c")]
         self.by_word = not self._ids(" \n\t") and parts[0] == [i for p in parts[1:] for i in p]
+        self.same_case = self._ids("ABCDEFGHIJKLMNOPQRSTUVWXYZ") == self._ids("abcdefghijklmnopqrstuvwxyz")
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -61,10 +65,14 @@ class WordCachedEncoder:
         """Ids of each text, without special tokens."""
         if not self.by_word:
             return [np.frombuffer(x, "<u4") for x in self._encoded(texts)]
-        lines = [text.encode("utf-8", "replace").split() for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*lines).difference(self.known))
+        raw = [text.encode("utf-8", "replace") for text in texts]
+        lines = [(text.lower() if self.same_case else text).split() for text in raw]
+        if len(self.known) > _GENERATION:
+            self.known, self.older = {}, self.known
+        new = set().union(*lines).difference(self.known)
+        kept = new.intersection(self.older)
+        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
+        new = list(new - kept)
         self.known.update(zip(new, self._encoded([w.decode() for w in new])))
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in lines]
@@ -168,7 +176,7 @@ def unpack_shard(content: bytes) -> tuple[list[int | None], list[np.ndarray]]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id",
-                      text: str = "text", shard_tokens: int = 4_000_000, batch_chars: int = 4_000_000) -> None:
+                      text: str = "text", shard_tokens: int = 1_000_000, batch_chars: int = 1_000_000) -> None:
     """Encode every whole text and write shard files under ``path`` in ascending key order.
 
     Each document ends with ``end_id``; a null or empty text is that id alone.
@@ -220,16 +228,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``doc_id``, ``start`` (tokens of all documents before it), and its
     ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
-    integers). A running total over one row per shard places the shards.
+    integers). Every file is read once; a running total over one row per shard
+    then places the shards.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 1")
 
-    def headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [read_header(x) for x in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1, 3)],
-                                             ["partition", "shard", "tokens"])
-
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
@@ -243,11 +246,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([zlib.crc32(np.ascontiguousarray(x, "<u4")) for x in found], pa.int64())],
                     ["partition", "shard", "doc_id", "offset", "n_tokens", "ids_crc32"])
 
+    found = cut_lineage(files.select("content").mapInArrow(
+        documents, "partition long, shard long, doc_id long, offset long, n_tokens long, ids_crc32 long"))
     before = Window.orderBy("partition", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (files.select(F.substring("content", 1, _HEADER.size))
-              .mapInArrow(headers, "partition long, shard long, tokens long")
+    placed = (found.groupBy("partition", "shard").agg(F.sum("n_tokens").alias("tokens"))
               .select("partition", "shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before")))
-    found = files.select("content").mapInArrow(
-        documents, "partition long, shard long, doc_id long, offset long, n_tokens long, ids_crc32 long")
     return found.join(placed, ["partition", "shard"]).select(
         "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
