@@ -99,7 +99,8 @@ class MetricTree:
         inner[:len(query)] = query[:self.width]
         point = np.append(inner.astype(np.float64), 0.0)
         reach = (point**2).sum() + self.greatest**2
-        slack = 1e-9 * (np.sqrt(reach) + 1)
+        # Close to 0, a distance is off by the root of its square's rounding error.
+        slack = 1e-6 * (np.sqrt(reach) + 1)
         best: list[tuple[int, int]] = []  # heap of (score, -id), the worst first
         within = np.inf
         waiting = [(0.0, 0, None)]
