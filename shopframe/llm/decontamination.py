@@ -89,6 +89,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that contain no benchmark item; all columns stay as they are."""
-    found = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("contaminated_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["contaminated_id"]), "left_anti")
+    """Documents that contain no benchmark item; all columns stay as they are.
+
+    Texts are judged one by one, so of several rows that share an id, or have none, only the contaminated ones go.
+    """
+    named = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_benchmark_passages(named, benchmark).select(F.col("doc_id").alias("text_hash")).distinct()
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"))
+    return whole.join(found, "text_hash", "left_anti").select("doc.*")

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopframe.llm.storage import cut_lineage
+
 UNDETERMINED = "und"
 #: Runs of letters; digits, signs and markup say nothing about the language.
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 #: Words whose scores a worker remembers before it starts anew.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
@@ -53,21 +55,31 @@ def _log_rates(counts: dict[str, dict[int, float]], languages: int) -> dict[str,
     return dict(zip(counts, rates))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the most frequent words of every language; of the last frequency that still has room, an evenly hashed part."""
+    size = Window.partitionBy("lang").orderBy(F.desc("n"))
+    places = (counts.groupBy("lang", "n").count().withColumn("before", F.sum("count").over(size) - F.col("count"))
+              .where(F.col("before") < most).select("lang", "n", ((most - F.col("before")) / F.col("count")).alias("share")))
+    chance = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / float(1 << 30)
+    return counts.join(places, ["lang", "n"]).where(chance < F.col("share")).select("lang", "word", "n")
+
+
 def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", max_documents: int = 20_000,
-                         max_words: int = 100_000, longest_gram: int = 4) -> LanguageModel:
+                         max_words: int = 25_000, longest_gram: int = 4) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled texts.
 
     Rows without text or language are ignored. Beyond ``max_documents`` labelled
-    rows, an evenly hashed sample of about that many is counted. Its
-    ``max_words`` most frequent words reach the driver, and n-grams are counted over
+    rows, an evenly hashed sample of about that many is counted. The about
+    ``max_words`` most frequent words of every language reach the driver, so that a large language
+    takes nothing from a small one. N-grams are counted over
     those distinct words, which resemble unseen words more than running text does.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
     share = min(1.0, max_documents / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
-    counts = sample.select("lang", words).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word", "lang").limit(max_words).collect()
+    counts = cut_lineage(sample.select("lang", words).groupBy("lang", "word").agg(F.count("*").alias("n")))
+    top = sorted(_most_frequent(counts, max_words).collect(), key=lambda r: (-r.n, r.word, r.lang))
     languages = sorted({r.lang for r in top})
     word_counts: dict[str, dict[int, float]] = defaultdict(dict)
     gram_counts: list[dict[str, dict[int, float]]] = [defaultdict(lambda: defaultdict(float)) for _ in range(longest_gram)]

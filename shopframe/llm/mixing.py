@@ -103,12 +103,12 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """
     keys = {"doc_id": docs["doc_id"]} | ({"text_hash": F.xxhash64(docs["text"])} if "text_hash" in rates.columns else {})
     chance = F.pmod(F.xxhash64(F.lit("mixture"), *map(F.col, keys)), F.lit(1 << 30)) / float(1 << 30)
-    # Rates within the fit's tolerance of a whole number are that number.
-    exact = F.when(F.abs(F.col("rate") - F.round("rate")) < 0.02, F.round("rate")).otherwise(F.col("rate"))
     copies = (rates.groupBy(*keys).agg(F.avg("rate").alias("rate"))
-              .select(*[F.col(k).alias(f"rated_{k}") for k in keys], F.floor(exact + chance).cast("int").alias("copies")).where("copies > 0"))
-    found = docs.join(copies, reduce(and_, [own.eqNullSafe(copies[f"rated_{k}"]) for k, own in keys.items()]))
-    return found.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs["*"])
+              .select(F.struct(*keys).alias("rated"), F.floor(F.col("rate") + chance).cast("int").alias("times")).where("times > 0"))
+    # The document travels as one column, so that its own columns may have any name.
+    whole = docs.select(F.struct("*").alias("doc"), F.struct(*[own.alias(k) for k, own in keys.items()]).alias("key"))
+    found = whole.join(copies, reduce(and_, [F.col(f"key.{k}").eqNullSafe(F.col(f"rated.{k}")) for k in keys]))
+    return found.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
