@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopframe.llm import jobs
 from shopframe.llm.decontamination import drop_contaminated
@@ -15,9 +16,9 @@ from shopframe.llm.token_files import read_token_files, write_token_files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: null, or without any letter."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where(found["lang_pred"] != UNDETERMINED).select(*docs.columns)
+    """Drop documents whose text is in no language: null, or without any letter. Repeated rows stay."""
+    found = identify_language(docs.select(F.struct("*").alias("doc"), "text"), train_language_model(docs))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
