@@ -29,8 +29,8 @@ def historic_clv(fact: DataFrame) -> DataFrame:
                       safe_div("total_revenue", "num_orders").alias("avg_order_value"))
 
 
-def clv_inputs(fact: DataFrame, observation_end=None) -> DataFrame:
-    """Repeat buyers only: frequency = invoices - 1, recency_days = first to last,
+def clv_inputs(fact: DataFrame, observation_end=None, least_invoices: int = 2) -> DataFrame:
+    """Customers with ``least_invoices``, by default repeat buyers only: frequency = invoices - 1, recency_days = first to last,
     t_days = first to the observation end (default latest invoice_date),
     monetary_value = revenue per invoice."""
     agg = fact.groupBy("customer_id").agg(
@@ -40,7 +40,7 @@ def clv_inputs(fact: DataFrame, observation_end=None) -> DataFrame:
         end = fact.agg(F.max("invoice_date").alias("_end"))
     else:
         end = fact.sparkSession.createDataFrame([(observation_end,)], "_end timestamp_ntz")
-    return (agg.where(F.col("_inv") >= 2).crossJoin(F.broadcast(end))
+    return (agg.where(F.col("_inv") >= least_invoices).crossJoin(F.broadcast(end))
             .select("customer_id", (F.col("_inv") - 1).cast("long").alias("frequency"),
                     whole_days("_first", "_last").alias("recency_days"),
                     whole_days("_first", "_end").alias("t_days"),

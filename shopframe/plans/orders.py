@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.operators import cleaning, webshop
 from shopframe.plans._sql import CITY_LABEL, CLEAN_ORDERS, ORDER_CTES, with_ctes
-from shopframe.sources.tables import read_table
+from shopframe.sources.files import PLAIN_TEXT, csv_folder_union
+from shopframe.sources.tables import SCHEMAS, read_table
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,19 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.enrich_order_lines(cleaning.clean_order_lines(raw_orders(spark, data_dir)))
 
 
+def union_order_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Read a folder of monthly order files as one table, whatever their column order, and write it to ``out`` as CSV."""
+    columns = SCHEMAS["order_lines"].names
+    lines = csv_folder_union(spark, folder).select(*columns)
+    lines.write.options(**PLAIN_TEXT).csv(out)
+    return lines
+
+
+ORDER_FILES_SQL = """SELECT nullif(order_id, '') AS order_id, nullif(product, '') AS product,
+  nullif(quantity_ordered, '') AS quantity_ordered, nullif(price_each, '') AS price_each, nullif(order_date, '') AS order_date,
+  nullif(purchase_address, '') AS purchase_address, source_file FROM order_lines"""
+
+
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_incomplete_rows(raw_orders(spark, data_dir))
 

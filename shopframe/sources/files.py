@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,54 +25,41 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str
             .option("escape", '"').option("multiLine", True).csv(path))
 
 
-def _header_lines(spark: SparkSession, folder: str, pattern: str, encoding: str) -> DataFrame:
-    """(path, header) of every matching file, read in one distributed pass.
+#: Options that keep text as it is: quotes doubled, white space, backslashes and line breaks kept.
+PLAIN_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    The listing uses the ``binaryFile`` source without its ``content`` column,
-    so files are not loaded; each task opens its files and reads only up to
-    the first line break.
+
+def _layouts(spark: SparkSession, folder: str, pattern: str, encoding: str) -> DataFrame:
+    """Header lines with the files that begin with them.
+
+    The files are read as plain lines by Spark's own reader, so they may lie in any store that Spark reads.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path")
-
-    def first_lines(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-        for batch in batches:
-            heads = []
-            for path in batch["path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                with filesystem.open_input_stream(inner) as stream:
-                    buf = b""
-                    while b"\n" not in buf:
-                        chunk = stream.read(65536)
-                        if not chunk:
-                            break
-                        buf += chunk
-                heads.append(buf.split(b"\n", 1)[0].decode(encoding).rstrip("\r"))
-            yield pd.DataFrame({"path": batch["path"], "header": heads})
-
-    return listing.mapInPandas(first_lines, "path string, header string")
+    lines = spark.read.option("pathGlobFilter", pattern).option("encoding", encoding).text(folder)
+    # Rows keep their order within a split, so the first row of a file's first split is its header.
+    return (lines.select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"),
+                         F.col("_metadata.file_block_start").alias("split"))
+            .where("split = 0").groupBy("path").agg(F.min_by("value", "at").alias("header"))
+            .groupBy("header").agg(F.collect_list("path").alias("paths")))
 
 
 def csv_folder_union(spark: SparkSession, folder: str, pattern: str = "*.csv", encoding: str = "UTF-8") -> DataFrame:
-    """All files of ``folder`` as one all-text table, aligned by header name.
+    """All header CSV files of ``folder`` as one all-text table, aligned by header name.
 
-    Headers are read in one distributed pass; files sharing a header layout
-    are read in one scan (so a thousand monthly files with the same layout are
-    one job), and layouts are combined by name, a missing column being null.
-    ``source_file`` holds each row's file name.
+    Files with the same header line are read in one scan, so a thousand monthly files
+    with one layout are one job; a column that a layout lacks is null. Every record
+    becomes a row, with commas, quotes, white space and line breaks inside quoted
+    fields kept; empty fields are null. ``source_file`` holds each row's file name.
+    Header lines must not hold line breaks. As with any read, the file names pass through Spark's driver.
     """
-    import csv
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for row in _header_lines(spark, folder, pattern, encoding).collect():
-        names = tuple(next(csv.reader([row.header])))
-        layouts.setdefault(names, []).append(row.path)
     parts = []
-    for head, paths in layouts.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in head])
-        df = (spark.read.schema(schema).option("header", True).option("encoding", encoding).option("escape", '"')
-              .csv(paths).withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1)))
-        parts.append(df)
+    for header, paths in _layouts(spark, folder, pattern, encoding).orderBy("header").toLocalIterator():
+        names = next(csv.reader([header.lstrip("\ufeff").rstrip("\r")]))
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        rows = spark.read.schema(schema).options(**PLAIN_TEXT, encoding=encoding, multiLine=True).csv([unquote(path) for path in paths])
+        parts.append(rows.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in names],
+                                 F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file")))
+    if not parts:
+        raise FileNotFoundError(f"no {pattern} files in {folder}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
