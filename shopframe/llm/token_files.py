@@ -33,7 +33,9 @@ BLOCK = 256
 _HEADER = struct.Struct("<8s5q")
 _LANES = 64
 #: Newly met words after which a worker forgets those that it has not met since the last such time.
-_GENERATION = 120_000
+_GENERATION = 200_000
+#: Words that are encoded as one text.
+_ROW = 100
 _encoders: dict[str, WordCachedEncoder] = {}
 
 
@@ -42,6 +44,8 @@ class WordCachedEncoder:
 
     If the tokenizer drops white space, no token spans it, so a text's ids are
     those of its words one after another. Otherwise whole texts are encoded.
+    Vocabularies that mark the last token of each word let many new words be
+    encoded as one text, which is then cut at those tokens.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,6 +55,9 @@ class WordCachedEncoder:
         parts = [self._ids(x) for x in ("a b\nb' c", "a", "b", "b'", "c")]
         self.by_word = not self._ids(" \n\t") and parts[0] == [i for p in parts[1:] for i in p]
         self.same_case = self._ids("ABCDEFGHIJKLMNOPQRSTUVWXYZ") == self._ids("abcdefghijklmnopqrstuvwxyz")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -61,6 +68,21 @@ class WordCachedEncoder:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(found.ids, "<u4").tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of these words; those of letters, with or without a sign after them, are encoded in rows."""
+        simple = {w: 1 if w.isalpha() else 2 for w in words if w.isalpha() or w[:-1].isalpha() and w[-1] in ".,;:!?"} if self.last.any() else {}
+        single, plain = [w for w in words if w not in simple], list(simple)
+        rows = [plain[i:i + _ROW] for i in range(0, len(plain), _ROW)]
+        for row, found in zip(rows, self.tokenizer.encode_batch_fast([" ".join(r) for r in rows], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            parts, ends = np.cumsum([simple[w] for w in row]), np.flatnonzero(self.last[ids]) + 1
+            if len(ends) != parts[-1]:  # some word has other parts than its letters and its sign
+                single += row
+                continue
+            whole, ends = ids.tobytes(), (ends[parts - 1] * 4).tolist()
+            self.known.update([(w.encode(), whole[a:b]) for w, a, b in zip(row, [0, *ends], ends)])
+        self.known.update(zip([w.encode() for w in single], self._encoded(single)))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens."""
         if not self.by_word:
@@ -72,8 +94,7 @@ class WordCachedEncoder:
         new = set().union(*lines).difference(self.known)
         kept = new.intersection(self.older)
         self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        new = list(new - kept)
-        self.known.update(zip(new, self._encoded([w.decode() for w in new])))
+        self._learn([w.decode() for w in new - kept])
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in lines]
 
