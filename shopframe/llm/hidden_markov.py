@@ -234,6 +234,21 @@ def _class_offsets(counts: DataFrame, vocabulary: ClassVocabulary, ends: int) ->
     return -np.log10(mass)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list:
+    """The most frequent words, up to ``most``, in order; words of equal count are taken together or not at all.
+
+    The lowest count that fits is found first, so that no more words than that leave the executors.
+    """
+    fitting, least = 0, None
+    for n, size in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        fitting += size
+        if fitting > most:
+            break
+        least = n
+    found = [] if least is None else counts.where(F.col("n") >= least).collect()
+    return sorted(found, key=lambda r: (-r.n, r.word))
+
+
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", frequent_words: int = 50_000,
                 own_classes: int = 4_000, endings: int = 512, states: int = 8) -> DataFrame:
     """Train on the rows where ``held_out`` is not true and score every whole text.
@@ -254,7 +269,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     counts, ends = count_words(rows.where("not held_out"))
     seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     train_tokens, distinct = seen.tokens + ends, seen.words + (ends > 0)
-    top = {r.word.encode(): r.n for r in counts.orderBy(F.desc("n"), "word").limit(frequent_words).collect()}
+    top = {r.word.encode(): r.n for r in _most_frequent(counts, frequent_words)}
     vocabulary = ClassVocabulary(top, min(own_classes, len(top)), endings)
 
     coded = _encode(rows, vocabulary).withColumn("row", F.monotonically_increasing_id())
