@@ -101,8 +101,9 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str, out_root: str | Non
                          max_files: int | None = None) -> DataFrame:
     """Take in arriving retail lines and score every customer anew with the saved forecast model.
 
-    Lines are cleaned with the model's outlier bounds and appended to a table by Spark's
-    file sink, each once whatever stops and restarts. A run takes in what has arrived;
+    Valid lines are appended to a table by Spark's file sink, each once whatever stops
+    and restarts; the model's outlier bounds apply when they are scored, so a newer model
+    finds all of them. A run takes in what has arrived;
     then all customers are scored, since time moves on for those without new lines too.
     Late lines count as if they had come in time. Trains and publishes a model if there is none.
     """
@@ -112,9 +113,10 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str, out_root: str | Non
     folder = current_version(spark, root, "churn_forecast_model")
     base = f"{root}/streams/churn_scoring"
     raw = read_stream(spark, source or stream_path(data_dir, "retail_lines"), "retail_lines", max_files)
-    lines = remove_outliers(normalize_lines(filter_valid_lines(raw)), spark.read.parquet(f"{folder}/bounds")).select(*FACT_COLUMNS)
+    lines = normalize_lines(filter_valid_lines(raw))
     (lines.writeStream.format("parquet").option("path", f"{base}/lines").option("checkpointLocation", f"{base}/_checkpoints/lines")
      .trigger(availableNow=True).start().awaitTermination())
-    features = materialize(churn.churn_features(spark.read.schema(lines.schema).parquet(f"{base}/lines")))
+    kept = remove_outliers(spark.read.schema(lines.schema).parquet(f"{base}/lines"), spark.read.parquet(f"{folder}/bounds"))
+    features = materialize(churn.churn_features(kept.select(*FACT_COLUMNS)))
     path = publish_parquet(Forecast.load(spark, folder).risk_list(features), root, "churn_scores_live", new_run_id())
     return spark.read.parquet(path)
