@@ -33,7 +33,7 @@ BLOCK = 256
 _HEADER = struct.Struct("<8s5q")
 _LANES = 64
 #: Newly met words after which a worker forgets those that it has not met since the last such time.
-_GENERATION = 200_000
+_GENERATION = 450_000
 #: Words that are encoded as one text.
 _ROW = 100
 _encoders: dict[str, WordCachedEncoder] = {}
