@@ -10,8 +10,10 @@ distributed rank helper, and the first 30% of each class form the test part.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import safe_div
-from shopframe.functions.ranking import global_rank
+from shopframe.functions.ranking import global_rank, materialize
 from shopframe.operators.churn import NUMERIC_FEATURES, churn_risk_bands
 
 MODEL_NAMES = ["Logistic Regression", "Random Forest", "Gradient Boosting"]
+#: Training customers that one task handles when folds are compared.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass
@@ -115,7 +119,11 @@ def estimators(n_train: int, trees: int = 100, boosting_rounds: int = 100, seed:
 
 def prepare(features: DataFrame, test_fraction: float = 0.3, seed: int = 42):
     """Split, fit the preparation on train, and return (prep, train, test) ready for Spark ML."""
-    split = stratified_split(features, test_fraction, seed)
+    return prepare_parts(stratified_split(features, test_fraction, seed))
+
+
+def prepare_parts(split: DataFrame):
+    """``prepare`` for customers already marked by ``is_test``; the preparation learns from the others alone."""
     train_raw = split.where(~F.col("is_test"))
     prep = fit_preparation(train_raw)
     data = transform(split, prep).withColumn("label", F.col("is_churned").cast("double"))
@@ -144,6 +152,50 @@ def evaluate(scored: DataFrame) -> DataFrame:
         F.coalesce(safe_div(F.col("tp") * 2.0, F.col("tp") * 2 + F.col("fp") + F.col("fn")), F.lit(0.0)).alias("f1"))
 
 
+def stratified_folds(features: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Add ``fold`` (from 0): customers dealt out in seeded-hash order, so that each label is spread evenly."""
+    keyed = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col("customer_id")))
+    ranked = global_rank(keyed, ["is_churned", "_h", "customer_id"], "_rank")
+    return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_h", "_rank")
+
+
+def cross_validate(examples: DataFrame, folds: int = 5, trees: int = 100, boosting_rounds: int = 100) -> DataFrame:
+    """Quality of the three classifiers on each fold, after training on the other folds.
+
+    Encoding, scaling and class weights are learned from the training folds too.
+    Returns ``model``, ``fold``, ``customers``, ``accuracy``, ``roc_auc`` and ``f1``; ``roc_auc`` is null
+    where a fold has only one label. The folds are trained side by side, since each step of a
+    solver is a short job. Fewer than two customers give no rows.
+    """
+    spark = examples.sparkSession
+    dealt = materialize(stratified_folds(examples, folds))
+    sizes = {r["fold"]: r["count"] for r in dealt.groupBy("fold").count().collect()}
+
+    def test_on(fold: int) -> list[tuple]:
+        n_train = sum(sizes.values()) - sizes[fold]
+        # Few customers in many partitions would make the solvers' steps wait for tasks, not for work.
+        _, train, test = prepare_parts(dealt.withColumn("is_test", F.col("fold") == fold).coalesce(1 + n_train // ROWS_PER_TASK))
+        found = []
+        for name, estimator in estimators(n_train, trees, boosting_rounds).items():
+            quality = evaluate(estimator.fit(train).transform(test)).first()
+            found.append((name, fold, sizes[fold], quality["accuracy"], quality["roc_auc"], quality["f1"]))
+        train.unpersist()
+        test.unpersist()
+        return found
+
+    with ThreadPoolExecutor(folds) as pool:
+        found = pool.map(inheritable_thread_target(spark)(test_on), sorted(sizes) if len(sizes) > 1 else [])
+        rows = [row for of_fold in found for row in of_fold]
+    return spark.createDataFrame(rows, "model string, fold int, customers long, accuracy double, roc_auc double, f1 double")
+
+
+def summarise_folds(results: DataFrame) -> DataFrame:
+    """Mean quality of each model over its folds, and the spread of its ROC AUC; the best model comes first."""
+    means = results.groupBy("model").agg(F.avg("accuracy").alias("mean_accuracy"), F.avg("roc_auc").alias("mean_roc_auc"),
+                                         F.stddev_samp("roc_auc").alias("sd_roc_auc"), F.avg("f1").alias("mean_f1"))
+    return means.orderBy(F.col("mean_roc_auc").desc(), "model")
+
+
 def risk_scores(model, features: DataFrame, prep: Preparation) -> DataFrame:
     """Churn probability, actual label and risk band for every customer."""
     scored = model.transform(transform(features, prep))

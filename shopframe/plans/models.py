@@ -137,6 +137,24 @@ def churn_model_training_at_cutoff(spark: SparkSession, data_dir: str, out_root:
             .orderBy(F.col("roc_auc").desc(), "model"))
 
 
+def churn_model_cross_validation(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Compare the churn classifiers over five folds, so that the choice does not hang on one split.
+
+    Examples and settings are those of ``churn_model_training_at_cutoff``. The
+    results of every fold and the comparison are published.
+    """
+    root, run_id = out_root or output_root(spark, data_dir), new_run_id()
+    examples = materialize(churn.examples_before_latest(read_table(spark, data_dir, "retail_lines")))
+    results = churn_model.cross_validate(examples)
+    publish_parquet(results, root, "churn_fold_results", run_id)
+    counts = examples.agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("is_churned") == 1).alias("churned"))
+    report = (churn_model.summarise_folds(results).crossJoin(F.broadcast(counts))
+              .select("model", "customers", "churned", "mean_accuracy", "mean_roc_auc", "sd_roc_auc", "mean_f1")
+              .orderBy(F.col("mean_roc_auc").desc(), "model"))
+    publish_csv(report, root, "churn_fold_comparison", run_id)
+    return report
+
+
 def _load_or_train(spark: SparkSession, data_dir: str, out_root: str | None, name: str | None = None):
     """(model name, model, preparation) of the best published model; trains and publishes when there is none."""
     root = out_root or output_root(spark, data_dir)

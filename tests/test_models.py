@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopframe.operators import regression
+from shopframe.operators import churn_model, regression
 from shopframe.plans import models
 from tests.conftest import data_dir
 
@@ -136,3 +136,25 @@ def test_logistic_importances_are_absolute_coefficients(spark):
     names = churn_model.NUMERIC_FEATURES[:2]
     pairs = dict(zip(names, [v for _, v in churn_model.importances(model, prep)][:2]))
     assert pairs[names[0]] > pairs[names[1]] >= 0
+
+
+def test_folds_are_even_and_no_test_customer_is_learned_from(spark):
+    columns = ", ".join(f"{c} double" for c in churn_model.NUMERIC_FEATURES)
+    rng = np.random.default_rng(3)
+    rows = [(i, int(i % 3 == 0), "Other", *map(float, rng.normal(i % 3 == 0, 1.0, len(churn_model.NUMERIC_FEATURES)))) for i in range(203)]
+    examples = spark.createDataFrame(rows, f"customer_id long, is_churned int, country_clean string, {columns}")
+    dealt = churn_model.stratified_folds(examples)
+    sizes = dealt.groupBy("is_churned", "fold").count().toPandas().groupby("is_churned")["count"]
+    assert dealt.count() == 203 and (sizes.size() == 5).all() and (sizes.max() - sizes.min() <= 1).all()
+    # Each fold's customers get a country of their own, so an encoding learned from the tested fold would show.
+    marked = dealt.withColumn("country_clean", F.concat(F.lit("land "), F.col("fold").cast("string")))
+    preparation, train, test = churn_model.prepare_parts(marked.withColumn("is_test", F.col("fold") == 2))
+    assert preparation.levels == ["land 0", "land 1", "land 3", "land 4"] and train.count() + test.count() == 203
+    results = churn_model.cross_validate(examples, trees=5, boosting_rounds=3)
+    table = results.toPandas()
+    assert len(table) == 15 and table.groupby("model")["customers"].sum().eq(203).all() and table["roc_auc"].between(0.6, 1).all()
+    report = churn_model.summarise_folds(results).toPandas()
+    assert sorted(report["model"]) == sorted(churn_model.MODEL_NAMES) and report["mean_roc_auc"].is_monotonic_decreasing
+    best = table[table["model"] == report["model"][0]]["roc_auc"]
+    assert np.isclose(report["mean_roc_auc"][0], best.mean()) and np.isclose(report["sd_roc_auc"][0], best.std())
+    assert churn_model.cross_validate(examples.limit(1)).count() == 0
