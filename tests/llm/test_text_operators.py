@@ -152,3 +152,12 @@ def test_short_benchmark_items_and_long_copied_parts(spark):
     benchmark = spark.createDataFrame([(7, "What is the capital of France?"), (8, " ".join(long)), (9, "Why?"), (10, "")], "item_id long, text string")
     found = find_benchmark_passages(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found} == {(1, 7, 6, 6), (3, 8, 39, 59), (6, 9, 1, 1)}
+
+
+def test_long_benchmark_items_with_changes_are_matched_whole(spark):
+    item = [f"word{i}" for i in range(3_000)]
+    changed = ["other" if i % 40 == 0 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, "so " + " ".join(changed)), (1, " ".join(item[::-1])), (None, " ".join(item[:1_000])), (2, "so")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[100:120])), (8, None)], "item_id long, text string")
+    found = find_benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found} == {(1, 7, 2_925, 3_000), (None, 7, 1_000, 3_000), (1, 8, 19, 20), (None, 8, 20, 20)}
