@@ -7,6 +7,7 @@ labelled text, and a logistic classifier trained on its verdicts decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 from math import prod
 
@@ -38,24 +39,47 @@ _CUES = r"(?i)\b(token|secret|password|passwd|api.?key|credential|ssn|social sec
 _OTHER_CUES = r"(?i)\b(isbn|order|invoice|version|page|item|sku|checksum|commit|sha1|sha256|md5|bestellung|facture|factura)\b"
 #: Characters before a span that the context labeler reads.
 _CONTEXT = 40
+#: Matches that are placed together.
+_BLOCK = 128
 LABELERS = ("format", "gazetteer", "context", "variety")
 _SPAN = "array<struct<start:int,end:int,found:string,before:string>>"
 
 
 def _spans(text: str, pattern: str, likely: Column) -> Column:
-    """Leftmost non-overlapping matches with their place in code points and the characters before them."""
+    """Leftmost non-overlapping matches with their place in code points and the characters before them.
+
+    Matches are placed in blocks, each after the summed length of the blocks before it:
+    one growing array for all of them would be copied for every match.
+    """
     found = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPAN).alias("spans"))
+
+    def size(pair: Column) -> Column:
+        return F.length(pair["gap"]) + F.length(pair["found"])
 
     def place(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["found"])
         span = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found"), F.right(pair["gap"], F.lit(_CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(state["spans"], F.array().cast(_SPAN)), F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+
+    def place_all(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, pair: total + size(pair)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), F.array().cast(_SPAN).alias("spans")), place)["spans"]))
+
+    def in_blocks(pairs: Column) -> Column:
+        numbers = F.when(F.size(pairs) > 0, F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _BLOCK).cast("int")))
+        return F.transform(numbers, lambda i: F.slice(pairs, i * _BLOCK + 1, F.lit(_BLOCK)))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, one: F.struct(gap.alias("gap"), one.alias("found")))
-    return F.coalesce(F.when(likely, F.aggregate(pairs, start, place)["spans"]), F.array().cast(_SPAN))
+    return F.coalesce(F.when(likely, _once(_once(pairs, in_blocks), place_all)), F.array().cast(_SPAN))
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
 
 
 def _digits(found: Column) -> Column:

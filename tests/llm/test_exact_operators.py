@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from shopframe.llm.chat_format import conversation_digests, format_conversations, loss_text, parse_transcript
 from shopframe.llm.components import connected_components
 from shopframe.llm.metric_tree import build_index, integer_vector, search_index
-from shopframe.llm.personal_data import find_personal_data
+from shopframe.llm.personal_data import find_personal_data, personal_data_digests
 from shopframe.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups
 from shopframe.llm.storage import scratch_path
 from shopframe.llm.token_files import pack_shard, read_token_files, unpack_shard, write_token_files
@@ -159,3 +160,13 @@ def test_vector_search_equals_brute_force(spark):
         expected = sorted((-int(v @ stored[query]), i) for i, v in stored.items() if i != query)[:5]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == expected
     assert search_index(build_index(vectors.limit(0)), vectors).count() == 0
+
+
+def test_thousands_of_spans_in_one_text_keep_their_places(spark):
+    # Addresses made up for the test; the first letters lie outside the basic plane, where one code point takes two characters.
+    text = "😀é " + " ".join(f"u{i}@example.org, 10.0.{i % 300}.1" for i in range(1_000))
+    found = personal_data_digests(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    emails = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"u\d+@example\.org", text)]
+    addresses = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"10\.0\.(\d+)\.1", text) if int(m[1]) <= 255]
+    assert (found.n_email, found.n_ip) == (1_000, len(addresses))
+    assert found.base_sha256 == hashlib.sha256(",".join(emails + addresses).encode()).hexdigest()
