@@ -24,6 +24,8 @@ from shopframe.llm.storage import cut_lineage, materialise
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Steps of one training sequence; longer texts are trained on in pieces of this length.
 _PIECE = 256
+#: Words that a piece sees before and after its own, so that its states know what surrounds them.
+_MARGIN = 32
 #: Tokens a task holds at once while it trains or scores.
 _CHUNK = 1_000_000
 #: Words whose class a worker remembers before it starts anew.
@@ -85,12 +87,21 @@ def _by_step(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.concatenate(sequences), np.cumsum(lengths) - lengths, sizes
 
 
-def expected_counts(model: HiddenMarkovModel, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch expectations over some sequences: first states, transitions, and (class, state) emissions."""
-    symbols, begins, sizes = _by_step(sorted(sequences, key=len, reverse=True))
+def expected_counts(model: HiddenMarkovModel, sequences: list[np.ndarray],
+                    own: list[tuple[int, int]] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch expectations over some sequences: first states, transitions, and (class, state) emissions.
+
+    ``own`` gives the part of each sequence that counts, as begin and end; what lies around it only informs
+    the states. The step into its first place counts, and a first state only where the part begins at 0.
+    """
+    own = own or [(0, len(s)) for s in sequences]
+    order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
+    symbols, begins, sizes = _by_step([sequences[i] for i in order])
+    first, last = np.array([own[i] for i in order]).T
     starts = np.concatenate([[0], np.cumsum(sizes)])
     states, kind = len(model.start), model.emit.dtype
     steps = np.concatenate([symbols[begins[:size] + t] for t, size in enumerate(sizes)])
+    counted = np.concatenate([(first[:size] <= t) & (t < last[:size]) for t, size in enumerate(sizes)]).astype(kind)[:, None]
     seen = model.emit[steps]
     forward = np.empty((len(steps), states), kind)
     for t, size in enumerate(sizes):
@@ -104,8 +115,8 @@ def expected_counts(model: HiddenMarkovModel, sequences: list[np.ndarray]) -> tu
         now, before = slice(starts[t], starts[t] + sizes[t]), slice(starts[t - 1], starts[t - 1] + sizes[t])
         ahead = seen[now] * backward[now]
         backward[before] = ahead @ model.move.T
-        moves += forward[before].T @ ahead
-    share = forward * backward
+        moves += forward[before].T @ (ahead * counted[now])
+    share = forward * backward * counted
     emissions = np.stack([np.bincount(steps, share[:, k], model.emit.shape[0]) for k in range(states)], axis=1)
     return share[:sizes[0]].sum(axis=0), moves * model.move, emissions
 
@@ -153,12 +164,19 @@ def _encode(rows: DataFrame, vocabulary: ClassVocabulary) -> DataFrame:
                                     "rare array<string>, times array<long>")
 
 
-def _pieces(codes: pd.Series) -> Iterator[list[np.ndarray]]:
-    """Training sequences of bounded length, in lists of bounded size."""
-    whole = [np.frombuffer(c, np.uint16) for c in codes]
-    pieces = [c[at:at + _PIECE] for c in whole for at in range(0, len(c), _PIECE)]
+def _pieces(codes: pd.Series) -> Iterator[tuple[list[np.ndarray], list[tuple[int, int]]]]:
+    """Training sequences of bounded length with the part of each that counts, in lists of bounded size.
+
+    The parts that count cover every text once.
+    """
+    pieces, own = [], []
+    for text in (np.frombuffer(c, np.uint16) for c in codes):
+        for at in range(0, len(text), _PIECE):
+            begin = max(0, at - _MARGIN)
+            pieces.append(text[begin:at + _PIECE + _MARGIN])
+            own.append((at - begin, min(len(text), at + _PIECE) - begin))
     for run in _runs(np.array([len(p) for p in pieces]), _CHUNK // 4):
-        yield pieces[run]
+        yield pieces[run], own[run]
 
 
 def _expectations(codes: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
@@ -170,8 +188,8 @@ def _expectations(codes: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def expect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, states))
         for frame in frames:
-            for pieces in _pieces(frame["codes"]):
-                first, moves, emissions = expected_counts(shared.value, pieces)
+            for pieces, own in _pieces(frame["codes"]):
+                first, moves, emissions = expected_counts(shared.value, pieces, own)
                 total += np.concatenate([first[None], moves, emissions])
         rows = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame({"line": rows, **{c: total[rows, k] for k, c in enumerate(columns)}})
@@ -184,23 +202,18 @@ def _expectations(codes: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     return total
 
 
-def train_hidden_markov(codes: DataFrame, classes: int, states: int = 8, rounds: int = 2, first_rounds: int = 6,
-                        first_texts: int = 5_000, seed: int = 7) -> HiddenMarkovModel:
+def train_hidden_markov(codes: DataFrame, classes: int, states: int = 8, rounds: int = 8, seed: int = 7) -> HiddenMarkovModel:
     """Fit latent states to the class sequences in column ``codes`` (16-bit integers) by Baum-Welch.
 
-    The first rounds find a starting point on an evenly hashed sample of about
-    ``first_texts`` rows; the last ``rounds`` learn from every row. Tasks sum
-    the expectations of their rows, Spark adds up those ``classes`` x
+    Every round learns from every row. Tasks sum the expectations of their rows, Spark adds up those ``classes`` x
     ``states`` sums, and the driver normalises them. States begin with a
     strong tendency to stay, since topics and languages last.
     """
     rng = np.random.default_rng(seed)
     model = HiddenMarkovModel(np.full(states, 1 / states), 0.9 * np.eye(states) + 0.1 / states,
                               rng.dirichlet(np.ones(classes), states).T + 1e-9)
-    share = min(1.0, first_texts / max(1, codes.count()))
-    sample = cut_lineage(codes.select("codes").where(F.pmod(F.xxhash64("codes"), F.lit(1 << 30)) < int(share * (1 << 30))))
-    for done in range(first_rounds + rounds):
-        total = _expectations(sample if done < first_rounds else codes, model)
+    for _ in range(rounds):
+        total = _expectations(codes, model)
         moves, emit = total[1:1 + states], total[1 + states:]
         model = HiddenMarkovModel(total[0] / total[0].sum(), moves / moves.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     return model

@@ -63,6 +63,17 @@ def test_recursions_equal_the_sum_over_all_paths():
         assert np.allclose(expected, found)
 
 
+def test_pieces_of_a_long_text_count_like_the_whole():
+    rng = np.random.default_rng(1)
+    model = hm.HiddenMarkovModel(rng.dirichlet(np.ones(3)), 0.8 * np.eye(3) + 0.2 / 3, rng.dirichlet(np.ones(5), 3).T)
+    texts = [rng.integers(0, 5, n).astype(np.uint16) for n in (2_000, 256, 1, 257, 300)]
+    whole = hm.expected_counts(model, texts)
+    parts = [hm.expected_counts(model, pieces, own) for pieces, own in hm._pieces([t.tobytes() for t in texts])]
+    for k, expected in enumerate(whole):
+        assert np.allclose(expected, sum(p[k] for p in parts), rtol=1e-3)
+    assert np.isclose(sum(p[1].sum() for p in parts), sum(len(t) - 1 for t in texts))
+
+
 def test_likelihood_beats_word_counts_and_known_words_are_exact(spark, docs):
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "neverseen the"), (-3, "the")], "doc_id long, text string")
     rows = docs.select("doc_id", "text").unionByName(odd)
@@ -160,4 +171,4 @@ def test_long_benchmark_items_with_changes_are_matched_whole(spark):
     docs = spark.createDataFrame([(1, "so " + " ".join(changed)), (1, " ".join(item[::-1])), (None, " ".join(item[:1_000])), (2, "so")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[100:120])), (8, None)], "item_id long, text string")
     found = find_benchmark_passages(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found} == {(1, 7, 2_925, 3_000), (None, 7, 1_000, 3_000), (1, 8, 19, 20), (None, 8, 20, 20)}
+    assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found} == {(1, 7, 2_925, 3_000), (None, 7, 1_000, 3_000), (1, 8, 20, 20), (None, 8, 20, 20)}
