@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.llm.storage import cut_lineage
-
 #: Seed masks: 1 is a word that must agree, 0 one that may differ.
 MASKS = ("110101011", "101100111")
 #: Benchmark rows (seeds or short items, under 100 bytes each) up to which every task holds them all. Beyond, both sides are shuffled by hash.
 _BROADCAST_ROWS = 1_000_000
-#: Neighbouring words of an item that are compared together.
-_BLOCK = 16
 
 
 def _word_hashes(text: str) -> Column:
@@ -66,7 +62,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Words are compared without case or
-    punctuation. Where a seed of both agrees, at least the ``window`` words around it are
+    punctuation. Where a seed of both agrees, the ``window`` words around it are
     compared in place. An item counts as contained if the words found, over
     all seeds, are ``least_share`` of it, or of ``enough_words`` if it is longer.
     So substitutions, and a few inserted or missing words, do not hide it. ``long_run``
@@ -78,30 +74,33 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share:
     are never found, and rows that repeat an id count as one.
     """
     items = benchmark.select("item_id", _word_hashes("text").alias("words"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    # Seeds travel without the words around them, which only the places that hit need.
-    sought = _seeds(items, masks).select("seed", "item_id", F.xxhash64("words").alias("item_hash"), F.col("at").alias("item_at"))
-    seeds = _seeds(texts.select("doc_id", "text_hash", _word_hashes("text").alias("words")), masks).select("seed", "doc_id", "text_hash", "at")
-    first, last = F.col("item_at") - (window - len(masks[0])) // 2, F.col("item_at") + (window + len(masks[0])) // 2
-    blocks = F.sequence(F.greatest(F.lit(0), F.floor(first / _BLOCK).cast("int")), F.floor(last / _BLOCK).cast("int"))
-    hits = cut_lineage(seeds.join(_small(sought), "seed")
-                       .select(F.struct("doc_id", "text_hash").alias("doc"), F.struct("item_id", "item_hash").alias("item"),
-                               (F.col("at") - F.col("item_at")).alias("beside"), F.explode(blocks).alias("block")).distinct())
-    doc, item = F.struct("doc_id", "text_hash"), F.struct("item_id", F.xxhash64("words").alias("item_hash"))
-    hit_texts = (texts.select(doc.alias("doc"), "text").join(hits.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-                 .select("doc", _word_hashes("text").alias("text_words")))
-    hit_items = items.select(item.alias("item"), F.col("words").alias("wanted")).dropDuplicates(["item"])
-    places = F.sequence(F.col("block") * _BLOCK, F.least(F.size("wanted"), (F.col("block") + 1) * _BLOCK) - 1)
-    there = F.when(F.col("block") * _BLOCK < F.size("wanted"), places)
-    same = F.filter(there, lambda i: F.when(i + F.col("beside") >= 0, F.get("text_words", i + F.col("beside"))) == F.get("wanted", i))
-    found = (hits.join(hit_items, "item").join(hit_texts, "doc")
-             .select("doc.doc_id", "item.item_id", F.size("wanted").alias("item_words"), same.alias("same")))
+    texts = docs.select("doc_id", _word_hashes("text").alias("words"))
+    item = F.struct("item_id", F.xxhash64("words").alias("item_hash")).alias("item")
+    sought = _seeds(items, masks).select("seed", item, F.col("at").alias("item_at"))
+    before = (window - len(masks[0])) // 2
+    text_first = F.greatest(F.lit(0), F.col("at") - before)
+
+    def surrounded(places: DataFrame) -> DataFrame:
+        """Replace each place's whole text by the words around it."""
+        return places.withColumn("words", F.slice("words", text_first + 1, F.lit(window + before)))
+
+    # Whole texts never travel: either the seeds are in every task, or each place takes only its surroundings along.
+    if sought.count() <= _BROADCAST_ROWS:
+        hits = surrounded(_seeds(texts, masks).join(F.broadcast(sought), "seed"))
+    else:
+        hits = surrounded(_seeds(texts, masks)).join(sought, "seed")
+    hits = hits.select("doc_id", "item", "item_at", "words", (F.col("at") - F.col("item_at") - text_first).alias("beside"))
+    first = F.greatest(F.lit(0), F.col("item_at") - before)
+    places = F.sequence(first, F.least(F.size("wanted"), first + window) - 1)
+    same = F.filter(places, lambda i: F.when(i + F.col("beside") >= 0, F.get("words", i + F.col("beside"))) == F.get("wanted", i))
+    found = (hits.join(items.select(item, F.col("words").alias("wanted")).dropDuplicates(["item"]), "item")
+             .select("doc_id", "item.item_id", F.size("wanted").alias("item_words"), same.alias("same")).distinct())
     # Outer again: a filter before the explode would join Spark's condition and slow every seed.
     matched = (found.withColumn("place", F.explode_outer("same")).where("place is not null").select("doc_id", "item_id", "item_words", "place").distinct()
                .groupBy("doc_id", "item_id", "item_words").agg(F.count("*").alias("matched_words"), F.collect_list("place").alias("places")))
     enough = F.col("matched_words") >= least_share * F.least(F.col("item_words"), F.lit(enough_words))
     return (matched.where(enough | (_longest_run("places") >= long_run)).drop("places")
-            .unionByName(_short_items(texts.select("doc_id", _word_hashes("text").alias("words")), items, len(masks[0])))
+            .unionByName(_short_items(texts, items, len(masks[0])))
             .groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")))
 
 
