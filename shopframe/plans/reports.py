@@ -19,6 +19,7 @@ from shopframe.plans.models import churn_reports
 from shopframe.plans.orders import raw_orders
 from shopframe.plans.retail import fact
 from shopframe.session import new_run_id, output_root
+from shopframe.sources import files
 from shopframe.sources.sinks import publish_csv, publish_parquet, version_path
 
 
@@ -143,5 +144,5 @@ def transactions_csv(spark: SparkSession, data_dir: str, out_root: str | None =
     text = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     path = version_path(root, "transactions_csv", new_run_id())
-    cleaned.write.options(**text).csv(path)
+    cleaned.write.options(**text, maxRecordsPerFile=files.LINES_PER_FILE).csv(path)
     return spark.read.schema(cleaned.schema).options(**text, multiLine=True).csv(path)

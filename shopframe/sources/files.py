@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Lines in a written CSV file. A file whose quoted fields may hold line breaks is read by one task, so files stay small.
+LINES_PER_FILE = 250_000
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
-    """Read header CSV files with ``schema``; quoted fields may hold commas, quotes and line breaks."""
+    """Read header CSV files with ``schema``; quoted fields may hold commas, quotes and line breaks.
+
+    Each file is read by one task, so a large export should come in several files.
+    """
     return (spark.read.schema(schema).option("header", True).option("encoding", encoding)
             .option("escape", '"').option("multiLine", True).csv(path))
 
@@ -68,4 +75,4 @@ def csv_sink(df: DataFrame, path: str, month_cols: list[str] | None = None) -> N
     out = df
     for c in month_cols or []:
         out = out.withColumn(c, F.date_format(F.col(c), "yyyy-MM"))
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(header=True, maxRecordsPerFile=LINES_PER_FILE).csv(path)

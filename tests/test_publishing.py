@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopframe.operators.churn import NUMERIC_FEATURES
 from shopframe.operators.churn_model import Preparation
-from shopframe.plans import warehouse
+from shopframe.plans import reports, warehouse
+from shopframe.sources import files
 from shopframe.streaming import jobs
 
 
@@ -44,3 +46,10 @@ def test_a_stream_batch_stopped_before_its_marker_is_written_again(spark):
     write(rows, 7)
     write(rows, 7)
     assert spark.read.parquet(jobs._latest(spark, folder)).count() == 3
+
+
+def test_saved_transactions_come_in_files_that_one_task_can_read(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 1000)
+    saved = reports.transactions_csv(spark, small_dir, tempfile.mkdtemp(prefix="shopframe-csv-"))
+    assert max(r["count"] for r in saved.groupBy(F.input_file_name()).count().collect()) <= 1000
+    assert saved.count() == reports.fact(spark, small_dir).count() > 1000
