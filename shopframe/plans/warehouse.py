@@ -25,7 +25,7 @@ from shopframe.operators import cleaning, customers
 from shopframe.plans._sql import FACT_CTES, with_ctes
 from shopframe.plans.retail import fact
 from shopframe.session import new_run_id, output_root
-from shopframe.sources.sinks import current_version, mark_complete, publish_csv, version_path
+from shopframe.sources.sinks import current_version, mark_complete, publish_csv, unsorted_partitions, version_path
 
 TABLES = ("transactions", "customers", "products")
 
@@ -53,7 +53,8 @@ def retail_warehouse_load(spark: SparkSession, data_dir: str, out_root: str | No
     run_id = new_run_id()
     cleaned = fact(spark, data_dir)
     version = version_path(root, "warehouse", run_id)
-    cleaned.write.partitionBy("year").parquet(f"{version}/transactions")
+    with unsorted_partitions(spark):
+        cleaned.write.partitionBy("year").parquet(f"{version}/transactions")
     published = spark.read.parquet(f"{version}/transactions").select(*cleaning.FACT_COLUMNS)
     customers.customer_dim(published).write.parquet(f"{version}/customers")
     customers.product_dim(published).write.parquet(f"{version}/products")

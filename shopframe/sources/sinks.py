@@ -11,6 +11,9 @@ retention process removes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +42,22 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"), False).close()
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession, folders: int = 8) -> Iterator[None]:
+    """Let tasks that write into partition folders keep up to ``folders`` files open.
+
+    Otherwise Spark sorts every task's rows by folder first, which spills once a task has many lines.
+    Tasks that meet more folders sort the rest.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, folders)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def version_path(root: str, name: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{name}/run={run_id}"
 
