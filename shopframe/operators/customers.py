@@ -213,19 +213,28 @@ def product_top_countries(fact: DataFrame, top_n: int = 5) -> DataFrame:
                     .otherwise(F.lit(0.0)).alias("pct")))
 
 
-def _product_measures(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("stock_code", "description").agg(
-        F.count_distinct("invoice_no").cast("long").alias("orders"),
-        F.count_distinct("customer_id").cast("long").alias("customers"),
-        F.sum("quantity").cast("long").alias("quantity"),
-        money_sum("total_price").alias("revenue"))
+def _product_measures(fact: DataFrame, *keys: str, add=money_sum) -> DataFrame:
+    """Quantity, revenue (summed by ``add``), distinct invoices and distinct customers per ``keys``.
+
+    Invoices and customers are counted side by side and put together at the end. Two
+    distinct counts in one aggregate would triple the lines first.
+    """
+    invoices = (spread(fact.select(*keys, "invoice_no", "quantity", "total_price"), *keys, "invoice_no")
+                .groupBy(*keys, "invoice_no").agg(F.sum("quantity").alias("quantity"), add("total_price").alias("revenue"))
+                .groupBy(*keys).agg(F.sum("quantity").alias("quantity"), add("revenue").alias("revenue"),
+                                    F.count("invoice_no").alias("orders")))
+    customers = (spread(fact.select(*keys, "customer_id"), *keys, "customer_id").distinct()
+                 .groupBy(*keys).agg(F.count("customer_id").alias("customers")))
+    # Each key has one row on either side, so these sums only fill the gaps, and null keys meet too.
+    return (invoices.unionByName(customers, allowMissingColumns=True).groupBy(*keys)
+            .agg(*[F.sum(c).alias(c) for c in ("quantity", "revenue", "orders", "customers")]))
 
 
 def top_products(fact: DataFrame, by: str = "orders", top_n: int = 20) -> DataFrame:
     """Top N (stock_code, description) groups by orders, customers, quantity or
     revenue (unknown ``by`` means orders), with all four measures."""
     by = by if by in ("orders", "customers", "quantity", "revenue") else "orders"
-    m = _product_measures(fact).withColumn("quantity_per_order", safe_div("quantity", "orders"))
+    m = _product_measures(fact, "stock_code", "description").withColumn("quantity_per_order", safe_div("quantity", "orders"))
     order = [F.col(by).desc(), F.col("stock_code").asc(), F.col("description").asc()]
     top = m.orderBy(*order).limit(top_n)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -26,6 +26,11 @@ def short_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
 
 
+def test_top_products_do_not_multiply_lines(spark, small_dir, short_tasks):
+    plan = _plan(retail.top_products(spark, small_dir))
+    assert "Expand" not in plan and _dealt_out(plan, "stock_code", 20)
+
+
 def test_products_are_described_in_small_parts(spark, small_dir, short_tasks):
     assert _dealt_out(_plan(customers.product_dim(retail.fact(spark, small_dir))), "stock_code", 20)
 
