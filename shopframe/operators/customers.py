@@ -253,18 +253,10 @@ def top_product_share(fact: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def product_trend(fact: DataFrame) -> DataFrame:
-    """Per (stock_code, month start): quantity, revenue, orders, customers.
-
-    Lines are first reduced to (code, month, invoice, customer) so the two
-    distinct counts run over far fewer rows.
-    """
-    period = F.trunc("invoice_date", "MM").alias("period")
-    grain = fact.groupBy("stock_code", period, "invoice_no", "customer_id").agg(
-        F.sum("quantity").alias("q"), F.sum("total_price").alias("r"))
-    return grain.groupBy("stock_code", "period").agg(
-        F.sum("q").cast("long").alias("quantity"), F.sum("r").cast("double").alias("revenue"),
-        F.count_distinct("invoice_no").cast("long").alias("orders"),
-        F.count_distinct("customer_id").cast("long").alias("customers"))
+    """Per (stock_code, month start): quantity, revenue, orders, customers."""
+    lines = fact.withColumn("period", F.trunc("invoice_date", "MM"))
+    return _product_measures(lines, "stock_code", "period", add=F.sum).select(
+        "stock_code", "period", "quantity", "revenue", "orders", "customers")
 
 
 def country_stats(fact: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def short_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
 
 
+def test_monthly_product_trend_does_not_multiply_lines(spark, small_dir, short_tasks):
+    plan = _plan(retail.product_trend(spark, small_dir))
+    assert "Expand" not in plan and _dealt_out(plan, "stock_code", 20)
+
+
 def test_top_products_do_not_multiply_lines(spark, small_dir, short_tasks):
     plan = _plan(retail.top_products(spark, small_dir))
     assert "Expand" not in plan and _dealt_out(plan, "stock_code", 20)
