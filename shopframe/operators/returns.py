@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions import safe_div
+from shopframe.functions.partitions import partitions_for
 from shopframe.operators.cleaning import filter_valid_lines
 
 
@@ -28,25 +29,27 @@ def match_returns(raw: DataFrame) -> DataFrame:
     back = (raw.where(F.col("CustomerID").isNotNull() & F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0))
             .select("CustomerID", "StockCode", "InvoiceDate", "UnitPrice", "Quantity", F.lit(1).alias("cancelled")))
     # The price of a sale does not matter, that of a cancellation decides its place.
-    events = (sales.withColumn("UnitPrice", F.lit(None).cast("double")).unionByName(back)
-              .groupBy(F.struct("CustomerID", "StockCode").alias("key"), F.trunc("InvoiceDate", "month").alias("month"),
-                       "InvoiceDate", "cancelled", "UnitPrice").agg(F.sum("Quantity").alias("units")))
+    lines = (sales.withColumn("UnitPrice", F.lit(None).cast("double")).unionByName(back)
+             .withColumn("place", F.struct("CustomerID", "StockCode", F.trunc("InvoiceDate", "month").alias("month"))))
+    parts = partitions_for(lines)
+    events = (lines.drop("CustomerID", "StockCode").repartition(parts, "place")
+              .groupBy("place", "InvoiceDate", "cancelled", "UnitPrice").agg(F.sum("Quantity").alias("units")))
 
-    order = Window.partitionBy("key", "month").orderBy("InvoiceDate", "cancelled", F.desc("UnitPrice"))
+    order = Window.partitionBy("place").orderBy("InvoiceDate", "cancelled", F.desc("UnitPrice"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     placed = (events.withColumn("balance", F.sum("units").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("lowest", F.min("balance").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("lowest_before", F.coalesce(F.min("balance").over(before), F.lit(0))))
 
-    earlier = Window.partitionBy("key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = (placed.groupBy("key", "month").agg(F.sum("units").alias("total"), F.min("balance").alias("least"))
+    earlier = Window.partitionBy("key").orderBy("place.month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (placed.groupBy("place").agg(F.sum("units").alias("total"), F.min("balance").alias("least"))
+              .withColumn("key", F.struct("place.CustomerID", "place.StockCode")).repartition(parts, "key")
               .withColumn("start", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
               .withColumn("least", F.col("start") + F.col("least"))
-              .select(F.col("key").alias("_key"), F.col("month").alias("_month"), "start",
-                      F.least(F.lit(0), F.coalesce(F.min("least").over(earlier), F.lit(0))).alias("floor")))
-    joined = placed.join(months, F.col("key").eqNullSafe(F.col("_key")) & F.col("month").eqNullSafe(F.col("_month")))
+              .select("place", "start", F.least(F.lit(0), F.coalesce(F.min("least").over(earlier), F.lit(0))).alias("floor")))
+    joined = placed.join(months, "place")
     unmatched = (F.least("floor", F.col("start") + F.col("lowest_before")) - F.least("floor", F.col("start") + F.col("lowest")))
-    lines = joined.select(F.col("key.StockCode").alias("stock_code"), "cancelled", "units", "UnitPrice",
+    lines = joined.select(F.col("place.StockCode").alias("stock_code"), "cancelled", "units", "UnitPrice",
                           F.when(F.col("cancelled") == 1, unmatched).otherwise(0).alias("unmatched"))
     lines = lines.withColumn("matched", F.when(F.col("cancelled") == 1, -F.col("units") - F.col("unmatched")).otherwise(0))
     return (lines.groupBy("stock_code").agg(

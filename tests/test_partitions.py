@@ -36,6 +36,11 @@ def test_top_products_do_not_multiply_lines(spark, small_dir, short_tasks):
     assert "Expand" not in plan and _dealt_out(plan, "stock_code", 20)
 
 
+def test_returns_are_matched_in_small_parts(spark, small_dir, short_tasks):
+    plan = _plan(returns_reconciliation(spark, small_dir))
+    assert _dealt_out(plan, "place", 20) and _dealt_out(plan, "key", 20)
+
+
 def test_products_are_described_in_small_parts(spark, small_dir, short_tasks):
     assert _dealt_out(_plan(customers.product_dim(retail.fact(spark, small_dir))), "stock_code", 20)
 
