@@ -25,7 +25,7 @@ from shopframe.functions.ranking import global_rank, materialize
 from shopframe.operators.churn import NUMERIC_FEATURES, churn_risk_bands
 
 MODEL_NAMES = ["Logistic Regression", "Random Forest", "Gradient Boosting"]
-#: Training customers that one task handles when folds are compared.
+#: Customers that one task handles in a step of a solver.
 ROWS_PER_TASK = 50_000
 
 
@@ -118,8 +118,14 @@ def estimators(n_train: int, trees: int = 100, boosting_rounds: int = 100, seed:
 
 
 def prepare(features: DataFrame, test_fraction: float = 0.3, seed: int = 42):
-    """Split, fit the preparation on train, and return (prep, train, test) ready for Spark ML."""
-    return prepare_parts(stratified_split(features, test_fraction, seed))
+    """Split, fit the preparation on train, and return (prep, train, test) ready for Spark ML.
+
+    Solvers run hundreds of short steps, so the customers lie in few partitions: one for
+    each core, or more where a partition would hold over ``ROWS_PER_TASK``.
+    """
+    split = materialize(stratified_split(features, test_fraction, seed))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    return prepare_parts(split.coalesce(max(cores, 1 + split.count() // ROWS_PER_TASK)))
 
 
 def prepare_parts(split: DataFrame):

@@ -121,7 +121,8 @@ def _train_and_publish(spark: SparkSession, features: DataFrame, root: str, name
 
 def churn_model_training(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Train the churn classifiers on all customers and publish them; returns their hold-out quality."""
-    return _train_and_publish(spark, _features(spark, data_dir), out_root or output_root(spark, data_dir), "churn_models")
+    features = materialize(_features(spark, data_dir))
+    return _train_and_publish(spark, features, out_root or output_root(spark, data_dir), "churn_models")
 
 
 def churn_model_training_at_cutoff(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

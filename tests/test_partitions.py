@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shopframe.functions import partitions
-from shopframe.operators import customers
-from shopframe.plans import retail, warehouse
+from shopframe.operators import churn_model, customers
+from shopframe.plans import churn_jobs, retail, warehouse
 from shopframe.plans.forecasts import returns_reconciliation
 from shopframe.sources.sinks import unsorted_partitions
 
@@ -58,3 +58,15 @@ def test_the_warehouse_writes_years_without_sorting(spark, small_dir, tmp_path,
     monkeypatch.setattr(warehouse, "unsorted_partitions", watched)
     warehouse.retail_warehouse_load(spark, small_dir, str(tmp_path))
     assert seen == [8] and spark.conf.get(setting) == before
+
+
+def test_churn_solvers_step_over_few_partitions(spark, small_dir):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        _, train, test = churn_model.prepare(churn_jobs.churn_features(spark, small_dir))
+        assert train.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert train.count() + test.count() == retail.customer_dim(spark, small_dir).count()
+    finally:
+        spark.conf.set(setting, before)
