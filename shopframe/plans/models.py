@@ -156,11 +156,18 @@ def churn_model_cross_validation(spark: SparkSession, data_dir: str, out_root: s
     return report
 
 
-def _load_or_train(spark: SparkSession, data_dir: str, out_root: str | None, name: str | None = None):
-    """(model name, model, preparation) of the best published model; trains and publishes when there is none."""
+def _load_or_train(spark: SparkSession, data_dir: str, out_root: str | None, name: str | None = None,
+                   features: DataFrame | None = None):
+    """(model name, model, preparation) of the best published model.
+
+    Trains and publishes when there is none, on ``features`` if the caller has them already.
+    """
     root = out_root or output_root(spark, data_dir)
     if current_version(spark, root, "churn_models") is None:
-        churn_model_training(spark, data_dir, out_root)
+        if features is None:
+            churn_model_training(spark, data_dir, out_root)
+        else:
+            _train_and_publish(spark, features, root, "churn_models")
     version = current_version(spark, root, "churn_models")
     report = spark.read.option("header", True).option("inferSchema", True).csv(f"{version}/model_comparison")
     best = name or report.orderBy(F.col("roc_auc").desc(), F.col("model").asc()).first()["model"]
@@ -180,7 +187,7 @@ def feature_importance(spark: SparkSession, data_dir: str, out_root: str | None
 def churn_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> dict[str, DataFrame]:
     """Churn report tables by name, scored with the best published model."""
     features = materialize(_features(spark, data_dir))
-    _, model, prep = _load_or_train(spark, data_dir, out_root)
+    _, model, prep = _load_or_train(spark, data_dir, out_root, features=features)
     bands = materialize(churn_model.risk_scores(model, features, prep))
     profiles = churn.risk_profiles(bands, features)
     version = current_version(spark, out_root or output_root(spark, data_dir), "churn_models")

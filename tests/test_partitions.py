@@ -6,7 +6,7 @@ import pytest
 
 from shopframe.functions import partitions
 from shopframe.operators import churn_model, customers
-from shopframe.plans import churn_jobs, retail, warehouse
+from shopframe.plans import churn_jobs, models, retail, warehouse
 from shopframe.plans.forecasts import returns_reconciliation
 from shopframe.sources.sinks import unsorted_partitions
 
@@ -70,3 +70,18 @@ def test_churn_solvers_step_over_few_partitions(spark, small_dir):
         assert train.count() + test.count() == retail.customer_dim(spark, small_dir).count()
     finally:
         spark.conf.set(setting, before)
+
+
+def test_risk_reports_train_on_the_features_they_have(spark, small_dir, tmp_path, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    def train(session, features, root, name):
+        # Stored rows, not a plan that reads the raw lines again.
+        assert "retail_lines" not in _plan(features)
+        raise Trained
+
+    monkeypatch.setattr(models, "_train_and_publish", train)
+    monkeypatch.setattr(models, "churn_model_training", lambda *_: pytest.fail("computes the features again"))
+    with pytest.raises(Trained):
+        models.churn_reports(spark, small_dir, str(tmp_path))
