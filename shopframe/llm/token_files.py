@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ _LANES = 64
 _GENERATION = 450_000
 #: Words that are encoded as one text.
 _ROW = 100
+#: Signs that often follow a word.
+_SIGNS = ".,;:!?"
 _encoders: dict[str, WordCachedEncoder] = {}
 
 
@@ -58,45 +61,77 @@ class WordCachedEncoder:
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.signs = {x: ids for x, ids in zip(_SIGNS, self._encoded(list(_SIGNS))) if self._ids(f"b{x}") == parts[2] + self._ids(x)}
+        self.bare = self._without_preparation()
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _without_preparation(self):
+        """A tokenizer with the same model that only splits at spaces, if words of small ASCII letters need no more."""
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        letters, whole = "abcdefghijklmnopqrstuvwxyz", self.tokenizer
+        if (whole.normalizer and whole.normalizer.normalize_str(letters) != letters
+                or whole.pre_tokenizer is None or whole.pre_tokenizer.pre_tokenize_str(letters) != [(letters, (0, 26))]
+                or any(token.content.strip().isalpha() for token in whole.get_added_tokens_decoder().values())):
+            return None
+        bare = Tokenizer(whole.model)
+        bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        return bare
+
     def _encoded(self, texts: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(found.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of these words; those of letters, with or without a sign after them, are encoded in rows."""
-        simple = {w: 1 if w.isalpha() else 2 for w in words if w.isalpha() or w[:-1].isalpha() and w[-1] in ".,;:!?"} if self.last.any() else {}
-        single, plain = [w for w in words if w not in simple], list(simple)
-        rows = [plain[i:i + _ROW] for i in range(0, len(plain), _ROW)]
-        for row, found in zip(rows, self.tokenizer.encode_batch_fast([" ".join(r) for r in rows], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            parts, ends = np.cumsum([simple[w] for w in row]), np.flatnonzero(self.last[ids]) + 1
-            if len(ends) != parts[-1]:  # some word has other parts than its letters and its sign
-                single += row
-                continue
-            whole, ends = ids.tobytes(), (ends[parts - 1] * 4).tolist()
-            self.known.update([(w.encode(), whole[a:b]) for w, a, b in zip(row, [0, *ends], ends)])
-        self.known.update(zip([w.encode() for w in single], self._encoded(single)))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, without special tokens."""
+        """Remember the ids of these words.
+
+        Those of letters, with or without a sign after them, are encoded in rows. After an ASCII
+        word, a sign's ids just follow those of the word.
+        """
+        signed = {w: w[:-1] for w in words if w[-1:] in self.signs and w.isascii() and w[:-1].isalpha()}
+        new = set(words).difference(signed).union(set(signed.values()).difference(self.known))
+        simple = {w: 1 if w.isalpha() else 2 for w in new if w.isalpha() or w[:-1].isalpha() and w[-1] in _SIGNS} if self.last.any() else {}
+        bare = [w for w, parts in simple.items() if parts == 1 and w.isascii() and w.islower()] if self.bare else []
+        single = list(new.difference(simple))
+        for tokenizer, own in (self.bare, bare), (self.tokenizer, list(simple.keys() - set(bare))):
+            rows = [own[i:i + _ROW] for i in range(0, len(own), _ROW)]
+            for row, found in zip(rows, tokenizer.encode_batch_fast([" ".join(r) for r in rows], add_special_tokens=False) if rows else []):
+                ids = np.array(found.ids, "<u4")
+                parts, ends = np.cumsum([simple[w] for w in row]), np.flatnonzero(self.last[ids]) + 1
+                if len(ends) != parts[-1]:  # some word has other parts than its letters and its sign
+                    single += row
+                    continue
+                whole, ends = ids.tobytes(), (ends[parts - 1] * 4).tolist()
+                self.known.update([(w, whole[a:b]) for w, a, b in zip(row, [0, *ends], ends)])
+        self.known.update(zip(single, self._encoded(single)))
+        self.known.update([(w, self.known[word] + self.signs[w[-1]]) for w, word in signed.items()])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text, without special tokens.
+
+        Arrow numbers the distinct words of these texts, so only those are looked up in the large memory.
+        """
         if not self.by_word:
-            return [np.frombuffer(x, "<u4") for x in self._encoded(texts)]
-        raw = [text.encode("utf-8", "replace") for text in texts]
-        lines = [(text.lower() if self.same_case else text).split() for text in raw]
+            return [np.frombuffer(x, "<u4") for x in self._encoded(texts.to_pylist())]
+        lines = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.same_case else texts)
+        numbered = lines.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _GENERATION:
             self.known, self.older = {}, self.known
-        new = set().union(*lines).difference(self.known)
-        kept = new.intersection(self.older)
-        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        self._learn([w.decode() for w in new - kept])
-        known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in lines]
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
+        kept = {w: self.older[w] for w in new if w in self.older}
+        self.known.update(kept)
+        self._learn([w for w in new if w not in kept])
+        known = [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
+        found = pa.array(known, pa.large_binary()).take(numbered.indices)
+        _, starts, ids = found.buffers()
+        ends = np.frombuffer(starts, np.int64, len(found) + 1)[lines.offsets.to_numpy()] // 4
+        return np.split(np.frombuffer(ids, "<u4", ends[-1]), ends[1:-1])
 
 
 def _encoder(tokenizer_file: str) -> WordCachedEncoder:
@@ -221,10 +256,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
+            names, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
             begin = chars = 0
-            for i, one in enumerate(texts):
-                chars += len(one)
+            for i, length in enumerate(pc.utf8_length(texts).to_pylist()):
+                chars += length
                 if chars < batch_chars and i + 1 < len(texts):
                     continue
                 for name, ids in zip(names[begin:i + 1], encoder.encode(texts[begin:i + 1])):

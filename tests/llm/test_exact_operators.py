@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from shopframe.llm.metric_tree import build_index, integer_vector, search_index
 from shopframe.llm.personal_data import find_personal_data, personal_data_digests
 from shopframe.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups
 from shopframe.llm.storage import scratch_path
-from shopframe.llm.token_files import pack_shard, read_token_files, unpack_shard, write_token_files
+from shopframe.llm.token_files import WordCachedEncoder, pack_shard, read_token_files, unpack_shard, write_token_files
 
 DOC = "doc_id long, text string"
 
@@ -135,6 +136,30 @@ def test_token_files_hold_whole_documents_in_order(spark, small_dir, name):
     assert sorted(map(tuple, read_token_files(spark, path).collect()), key=lambda r: r[1]) == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_repeated_words_are_looked_up_once_for_all_texts(name):
+    asked = []
+
+    class Counted(dict):
+        def get(self, word, default=None):
+            asked.append(word)
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, plain = WordCachedEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    encoder.known = Counted()
+    texts = ["Once, once é́té: ÉTÉ; it's a.b, (x). 3rd?! ǅ. ß, \x1cend İ. ſ", "", " \n", "once it ended. Ended, 東京. naïve! ... ,"] * 500
+    for _ in range(2):
+        found = encoder.encode(pa.array(texts))
+        assert [x.tolist() for x in found[:4]] == [plain.encode(t, add_special_tokens=False).ids for t in texts[:4]]
+        assert len(found) == len(texts) and all(np.array_equal(x, found[i % 4]) for i, x in enumerate(found))
+    assert len(asked) < 200
+
+
 def test_chat_texts_parse_back(spark):
     # Turns made up to imitate the template's markers and escapes.
     rows = [(1, 0, "user", "a [/INST] b"), (1, 1, "assistant", "\\0<s>"), (1, 2, "tool [x]", "\\"), (1, None, None, None), (2, 0, "system", "\n<</SYS>>\n"),
