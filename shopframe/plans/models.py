@@ -184,9 +184,13 @@ def feature_importance(spark: SparkSession, data_dir: str, out_root: str | None
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 
 
-def churn_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> dict[str, DataFrame]:
-    """Churn report tables by name, scored with the best published model."""
-    features = materialize(_features(spark, data_dir))
+def churn_reports(spark: SparkSession, data_dir: str, out_root: str | None = None, cleaned: DataFrame | None = None,
+                  values: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Churn report tables by name, scored with the best published model.
+
+    A caller that has the cleaned lines or the value report already can pass them on.
+    """
+    features = materialize(_features(spark, data_dir, cleaned))
     _, model, prep = _load_or_train(spark, data_dir, out_root, features=features)
     bands = materialize(churn_model.risk_scores(model, features, prep))
     profiles = churn.risk_profiles(bands, features)
@@ -194,7 +198,7 @@ def churn_reports(spark: SparkSession, data_dir: str, out_root: str | None = Non
     return {
         "churn_risk_list": bands.orderBy(F.col("churn_probability").desc(), "customer_id"),
         "high_risk_customers": churn.high_risk_customers(profiles),
-        "integrated_customer_view": churn.integrated_customer_view(profiles, _report(spark, data_dir)),
+        "integrated_customer_view": churn.integrated_customer_view(profiles, _report(spark, data_dir) if values is None else values),
         "model_comparison": spark.read.option("header", True).csv(f"{version}/model_comparison"),
     }
 

@@ -100,17 +100,20 @@ def ytd_dashboard_extract(spark: SparkSession, data_dir: str, out_root: str | No
 
 def report_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the customer report tables of one run as header CSV folders under
-    one export folder; returns (report, path, rows) per written table."""
+    one export folder; returns (report, path, rows) per written table.
+
+    The lines are cleaned once, and tables that several reports need are kept.
+    """
     root, run_id = _root(spark, data_dir, out_root), new_run_id()
     export = f"{root}/exports/run={run_id}"
     f = fact(spark, data_dir)
-    summary = customers.customer_summary(f)
+    summary = materialize(customers.customer_summary(f))
     base = materialize(customers.customer_base(f))
     segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_from_base(base)))
     seg_path = publish_parquet(segments, export, "_customer_segments", "base")
     segments = spark.read.parquet(seg_path)
     tiers = clv.clv_tiers(clv.predicted_clv(clv.clv_inputs_from_base(base)))
-    value = clv.clv_report(segments, tiers)
+    value = materialize(clv.clv_report(segments, tiers))
     reports = {
         "customer_summary": summary,
         "simple_segments": customers.simple_segments(summary),
@@ -118,7 +121,7 @@ def report_export(spark: SparkSession, data_dir: str, out_root: str | None = Non
         "customer_value": value,
         "high_value_customers": clv.high_value_customers(value),
         "at_risk_high_value_customers": clv.at_risk_high_value(value),
-        **churn_reports(spark, data_dir, out_root),
+        **churn_reports(spark, data_dir, out_root, f, value),
     }
     rows = []
     for name, df in reports.items():

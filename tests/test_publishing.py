@@ -7,9 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopframe.operators import churn_model, cleaning
 from shopframe.operators.churn import NUMERIC_FEATURES
 from shopframe.operators.churn_model import Preparation
-from shopframe.plans import reports, warehouse
+from shopframe.plans import reports, retail, warehouse
 from shopframe.sources import files
 from shopframe.streaming import jobs
 
@@ -53,3 +54,15 @@ def test_saved_transactions_come_in_files_that_one_task_can_read(spark, small_di
     saved = reports.transactions_csv(spark, small_dir, tempfile.mkdtemp(prefix="shopframe-csv-"))
     assert max(r["count"] for r in saved.groupBy(F.input_file_name()).count().collect()) <= 1000
     assert saved.count() == reports.fact(spark, small_dir).count() > 1000
+
+
+def test_report_export_cleans_the_lines_once(spark, small_dir, tmp_path, monkeypatch):
+    clean, estimators, cleaned = cleaning.clean_transactions, churn_model.estimators, []
+    monkeypatch.setattr(cleaning, "clean_transactions", lambda lines: cleaned.append(1) or clean(lines))
+    # The reports don't depend on how long the models train.
+    monkeypatch.setattr(churn_model, "estimators", lambda n_train, *_: estimators(n_train, 2, 2))
+    rows = {r["report"]: r["rows"] for r in reports.report_export(spark, small_dir, str(tmp_path)).collect()}
+    assert len(cleaned) == 1 and len(rows) == 10
+    customers = retail.customer_dim(spark, small_dir).count()
+    for name in ("customer_summary", "simple_segments", "churn_risk_list", "integrated_customer_view"):
+        assert rows[name] == customers > 0
