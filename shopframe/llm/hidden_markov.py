@@ -9,27 +9,24 @@ count of each word, whatever the vocabulary, enters exactly through a join.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.storage import cut_lineage, materialise
 
-#: White space between words; everything else belongs to a word.
-_SPACE = r"[\x20\x09-\x0D]+"
 #: Steps of one training sequence; longer texts are trained on in pieces of this length.
 _PIECE = 256
 #: Words that a piece sees before and after its own, so that its states know what surrounds them.
 _MARGIN = 32
 #: Tokens a task holds at once while it trains or scores.
 _CHUNK = 1_000_000
-#: Words whose class a worker remembers before it starts anew.
-_REMEMBERED = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,9 +48,6 @@ class ClassVocabulary:
     def ending_class(self, word: bytes) -> int:
         return 1 + self.own + zlib.crc32(word[-2:]) % self.endings
 
-    def frequent_classes(self) -> dict[bytes, int]:
-        return {w: i + 1 if i < self.own else self.ending_class(w) for i, w in enumerate(self.frequent)}
-
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -100,31 +94,29 @@ def expected_counts(model: HiddenMarkovModel, sequences: list[np.ndarray],
     first, last = np.array([own[i] for i in order]).T
     starts = np.concatenate([[0], np.cumsum(sizes)])
     states, kind = len(model.start), model.emit.dtype
-    steps = np.concatenate([symbols[begins[:size] + t] for t, size in enumerate(sizes)])
-    counted = np.concatenate([(first[:size] <= t) & (t < last[:size]) for t, size in enumerate(sizes)]).astype(kind)[:, None]
-    seen = model.emit[steps]
-    forward = np.empty((len(steps), states), kind)
+    steps = np.concatenate([symbols[begins[:size] + t] for t, size in enumerate(sizes)]).astype(np.intp)
+    counted = np.concatenate([(first[:size] <= t) & (t < last[:size]) for t, size in enumerate(sizes)]).astype(kind)
+    # One line per state, so that numpy works along all sequences at once.
+    seen = np.take(np.ascontiguousarray(model.emit.T), steps, axis=1)
+    forward, enter = np.empty_like(seen), np.ascontiguousarray(model.move.T)
     for t, size in enumerate(sizes):
         now = slice(starts[t], starts[t] + size)
-        state = seen[now] * (model.start if t == 0 else forward[starts[t - 1]:starts[t - 1] + size] @ model.move)
-        scale = state.sum(axis=1, keepdims=True)
-        forward[now] = state / scale
-        seen[now] /= scale
-    backward, moves = np.ones((len(steps), states), kind), np.zeros((states, states))
-    for t in range(len(sizes) - 1, 0, -1):
-        now, before = slice(starts[t], starts[t] + sizes[t]), slice(starts[t - 1], starts[t - 1] + sizes[t])
-        ahead = seen[now] * backward[now]
-        backward[before] = ahead @ model.move.T
-        moves += forward[before].T @ (ahead * counted[now])
-    share = forward * backward * counted
-    emissions = np.stack([np.bincount(steps, share[:, k], model.emit.shape[0]) for k in range(states)], axis=1)
-    return share[:sizes[0]].sum(axis=0), moves * model.move, emissions
-
-
-def _words(text: str) -> Column:
-    """Array of a text's words with A-Z lower-cased; it may begin or end with an empty string."""
-    low = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.split(low, _SPACE)
+        state = seen[:, now] * (model.start[:, None] if t == 0 else enter @ forward[:, starts[t - 1]:starts[t - 1] + size])
+        scale = 1 / state.sum(axis=0)
+        np.multiply(state, scale, out=forward[:, now])
+        seen[:, now] *= scale
+    # From the last step on, the forward values turn into each state's share of the step.
+    share, backward, moves = forward, np.ones((states, sizes[-1]), kind), np.zeros((states, states))
+    for t in range(len(sizes) - 1, -1, -1):
+        now = slice(starts[t], starts[t] + sizes[t])
+        ahead = seen[:, now] * backward
+        share[:, now] *= backward * counted[now]
+        if t:
+            backward = np.ones((states, sizes[t - 1]), kind)
+            backward[:, :sizes[t]] = model.move @ ahead
+            moves += forward[:, starts[t - 1]:starts[t - 1] + sizes[t]] @ (ahead * counted[now]).T
+    emissions = np.stack([np.bincount(steps, line, model.emit.shape[0]) for line in share], axis=1)
+    return share[:, :sizes[0]].sum(axis=1), moves * model.move, emissions
 
 
 def _runs(lengths: np.ndarray, most: int) -> Iterator[slice]:
@@ -137,31 +129,51 @@ def _runs(lengths: np.ndarray, most: int) -> Iterator[slice]:
         begin = end
 
 
+def _number_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Different words of some texts with A-Z lower-cased; for each word in reading order its place among them, and its text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    found = lists.flatten().dictionary_encode()
+    places, rows = found.indices.to_numpy(), np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
+    # White space at either end of a text leaves an empty string there.
+    words = pc.not_equal(found.dictionary, "").to_numpy(zero_copy_only=False)[places]
+    return found.dictionary, places[words], rows[words]
+
+
+def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column ``text`` is of bounded size."""
+    for batch in batches:
+        for run in _runs(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), 8 * _CHUNK):
+            yield batch.slice(run.start, run.stop - run.start)
+
+
 def _encode(rows: DataFrame, vocabulary: ClassVocabulary) -> DataFrame:
     """Per text: its class codes, the sum of its frequent words' log counts, and its other words with their number."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        tens = {w: float(np.log10(n + 1)) for w, n in known.frequent.items()}
-        classes = known.frequent_classes()
-        for frame in frames:
-            found = []
-            for text in frame["text"]:
-                words = (text or "").encode().lower().split()
-                if len(classes) > _REMEMBERED:
-                    classes = known.frequent_classes()
-                for word in set(words).difference(classes):
-                    classes[word] = known.ending_class(word)
-                codes = np.fromiter(map(classes.__getitem__, words), np.uint16, len(words))
-                rare = Counter(w for w in words if w not in tens)
-                found.append((np.append(codes, np.uint16(0)).tobytes(), len(words) + 1,
-                              sum(tens[w] for w in words if w in tens), [w.decode() for w in rare], list(rare.values())))
-            columns = pd.DataFrame(found, columns=["codes", "n_tokens", "tens", "rare", "times"])
-            yield pd.concat([frame[["key", "held_out"]].reset_index(drop=True), columns], axis=1)
-
-    return rows.mapInPandas(encode, "key long, held_out boolean, codes binary, n_tokens long, tens double, "
-                                    "rare array<string>, times array<long>")
+        frequent = pa.array(known.frequent, pa.binary()).cast(pa.string())
+        tens = np.log10(np.array([*known.frequent.values(), 0], np.float64) + 1)
+        for batch in _text_runs(batches):
+            words, places, texts = _number_words(batch["text"])
+            rank = pc.index_in(words, frequent).fill_null(-1).to_numpy()
+            last = pc.binary_slice(words.cast(pa.binary()), -2).dictionary_encode()
+            ending = np.array([known.ending_class(w) for w in last.dictionary.to_pylist()], np.uint16)[last.indices.to_numpy()]
+            classes = np.where((rank >= 0) & (rank < known.own), rank + 1, ending)
+            sizes = np.bincount(texts, minlength=len(batch)) + 1
+            codes = np.zeros(sizes.sum(), np.uint16)
+            codes[np.arange(len(places)) + texts] = classes[places]
+            others = rank[places] < 0
+            pairs, times = np.unique(texts[others] * len(words) + places[others], return_counts=True)
+            begins = pa.array(np.searchsorted(pairs, np.arange(len(batch) + 1) * len(words)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"], batch["held_out"], pa.array([c.tobytes() for c in np.split(codes, np.cumsum(sizes)[:-1])], pa.binary()),
+                 pa.array(sizes, pa.int64()), pa.array(np.bincount(texts, tens[rank[places]], len(batch)), pa.float64()),
+                 pa.ListArray.from_arrays(begins, words.take(pa.array(pairs % len(words)))), pa.ListArray.from_arrays(begins, pa.array(times, pa.int64()))],
+                ["key", "held_out", "codes", "n_tokens", "tens", "rare", "times"])
+
+    return rows.mapInArrow(encode, "key long, held_out boolean, codes binary, n_tokens long, tens double, "
+                                   "rare array<string>, times array<long>")
 
 
 def _pieces(codes: pd.Series) -> Iterator[tuple[list[np.ndarray], list[tuple[int, int]]]]:
@@ -175,7 +187,7 @@ def _pieces(codes: pd.Series) -> Iterator[tuple[list[np.ndarray], list[tuple[int
             begin = max(0, at - _MARGIN)
             pieces.append(text[begin:at + _PIECE + _MARGIN])
             own.append((at - begin, min(len(text), at + _PIECE) - begin))
-    for run in _runs(np.array([len(p) for p in pieces]), _CHUNK // 4):
+    for run in _runs(np.array([len(p) for p in pieces]), _CHUNK):
         yield pieces[run], own[run]
 
 
@@ -221,9 +233,14 @@ def train_hidden_markov(codes: DataFrame, classes: int, states: int = 8, rounds:
 
 def count_words(rows: DataFrame) -> tuple[DataFrame, int]:
     """Occurrences ``n`` of every ``word`` in column ``text``, and the number of texts."""
-    # An outer explode, since Spark puts a filter before a plain one that would split every text twice.
-    words = rows.select(F.explode_outer(_words("text")).alias("word")).where("word <> ''")
-    return cut_lineage(words.groupBy("word").agg(F.count("*").alias("n"))), rows.count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _text_runs(batches):
+            words, places, _ = _number_words(batch["text"])
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(places, minlength=len(words)), pa.int64())], ["word", "n"])
+
+    words = rows.select("text").mapInArrow(count, "word string, n long").where("n > 0")
+    return cut_lineage(words.groupBy("word").agg(F.sum("n").alias("n"))), rows.count()
 
 
 def _class_offsets(counts: DataFrame, vocabulary: ClassVocabulary, ends: int) -> np.ndarray:

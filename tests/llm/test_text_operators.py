@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,20 @@ def test_pieces_of_a_long_text_count_like_the_whole():
     assert np.isclose(sum(p[1].sum() for p in parts), sum(len(t) - 1 for t in texts))
 
 
+def test_many_texts_are_trained_on_side_by_side():
+    # numpy's cost per step is shared by all sequences of a list, so short lists would multiply it.
+    texts = [np.zeros(300, np.uint16).tobytes()] * 2_500
+    assert [len(pieces) for pieces, _ in hm._pieces(texts)] == [5_000]
+
+
+def test_words_are_numbered_in_reading_order():
+    # Made-up texts with all kinds of white space, and with signs that only look like it.
+    texts = ["", None, " \t", "  The the\x0b\x0cÉT\u00c9 \r\n", "a\x1cb\x85c\u00a0d\x00 e THE", "\u2003x"]
+    words, places, rows = hm._number_words(pa.array(texts, pa.string()))
+    found = [(int(row), words[int(place)].as_py().encode()) for row, place in zip(rows, places)]
+    assert found == [(row, word) for row, text in enumerate(texts) for word in (text or "").encode().lower().split()]
+
+
 def test_likelihood_beats_word_counts_and_known_words_are_exact(spark, docs):
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "neverseen the"), (-3, "the")], "doc_id long, text string")
     rows = docs.select("doc_id", "text").unionByName(odd)
